@@ -39,7 +39,7 @@ LATE_CHANGES_SQL = """
 SELECT DISTINCT change_id, business_id, op, changed_at, arrived_at,
        CAST(floor((epoch_us(arrived_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM listing_changes
-WHERE epoch_us(arrived_at) - epoch_us(changed_at) > 86400 * 1000000
+WHERE epoch_us(arrived_at) - epoch_us(changed_at) > 86400000000
 """
 
 DAILY_CHANGES_SQL = """

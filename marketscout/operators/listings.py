@@ -166,8 +166,13 @@ def clean_businesses(listings: DataFrame, consensus: DataFrame | None = None, or
     """
     if consensus is None:
         consensus = city_consensus(listings, order_col)
-    kept = with_consensus_city(kept_records(listings), consensus)
+    return clean_businesses_from_kept(with_consensus_city(kept_records(listings), consensus))
+
+
+def clean_businesses_from_kept(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Type and normalise kept records that already carry their consensus city."""
     return kept.select(
+        *passthrough,
         "business_id",
         "name",
         "city",
