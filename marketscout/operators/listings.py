@@ -169,8 +169,17 @@ def clean_businesses(listings: DataFrame, consensus: DataFrame | None = None, or
     return clean_businesses_from_kept(with_consensus_city(kept_records(listings), consensus))
 
 
-def clean_businesses_from_kept(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
-    """Type and normalise kept records that already carry their consensus city."""
+def clean_businesses_from_kept(
+    kept: DataFrame, passthrough: tuple[str, ...] = (), require_review_count: bool = True
+) -> DataFrame:
+    """Type and normalise kept records that already carry their consensus city.
+
+    With ``require_review_count`` a null review count fails the job; without
+    it the null passes through (for continuous cleaning that must not stop).
+    """
+    review_count = (
+        _not_null_or_fail("review_count", "a kept listing") if require_review_count else F.col("review_count")
+    )
     return kept.select(
         *passthrough,
         "business_id",
@@ -178,7 +187,7 @@ def clean_businesses_from_kept(kept: DataFrame, passthrough: tuple[str, ...] = (
         "city",
         normalize_state("state").alias("state"),
         F.col("stars").cast("double").alias("stars"),
-        _not_null_or_fail("review_count", "a kept listing").cast("bigint").alias("review_count"),
+        review_count.cast("bigint").alias("review_count"),
         split_categories("categories").alias("categories"),
         "postal_code",
     )

@@ -114,7 +114,8 @@ def clean_listings_view(spark: SparkSession, root: str) -> DataFrame:
     records = BatchLog(f"{root}/records").read(spark, RECORDS_SCHEMA)
     consensus = listings.consensus_from_counts(vote_counts_view(spark, root))
     with_city = listings.with_consensus_city(records.withColumn("city", F.lit(None).cast("string")), consensus)
-    return listings.clean_businesses_from_kept(with_city, passthrough=("line_id",))
+    # Raw lines may lack a review count; the stream keeps such rows rather than stopping.
+    return listings.clean_businesses_from_kept(with_city, passthrough=("line_id",), require_review_count=False)
 
 
 def quarantine_view(spark: SparkSession, root: str) -> DataFrame:
