@@ -1,9 +1,9 @@
 """Text normalisation of listing fields.
 
-Spark's ``trim`` only removes spaces, so surrounding whitespace is stripped with
-a Unicode-aware regular expression instead (tabs, newlines and other Unicode
-white space go too).  ``lpad`` truncates longer input, so padding is guarded
-by a length test.
+Spark's ``trim`` only removes spaces, so surrounding white space is stripped
+with ``btrim`` over the full white-space set (tabs, newlines and Unicode
+spaces), which is cheaper per row than a regular expression.  ``lpad``
+truncates longer input, so padding is guarded by a length test.
 """
 
 from __future__ import annotations
@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space.
-_SURROUNDING_WS = r"(?U)\A\s+|\s+\z"
+# White space as Python's str.isspace() defines it: the Unicode White_Space
+# characters plus the ASCII separators 0x1C-0x1F.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Anything that is not a Unicode letter, digit or white space.
-_NOT_ALNUM_OR_WS = r"(?U)[^\p{L}\p{N}\s]"
+_NOT_ALNUM_OR_WS = r"(?U)[^\p{L}\p{N}\s\x1c-\x1f]"
 # One or more decimal digits and nothing else.
 DIGITS_ONLY = r"(?U)\A\d+\z"
 
@@ -25,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _SURROUNDING_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def pad_zip(c: Column | str, width: int = 5) -> Column:

@@ -106,3 +106,10 @@ def cosine(a: Sequence[Column], b: Sequence[Column], epsilon: float = 1e-12) ->
     na = F.sqrt(dot(a, a))
     nb = F.sqrt(dot(b, b))
     return F.when((na < epsilon) | (nb < epsilon), F.lit(0.0)).otherwise(dot(a, b) / (na * nb))
+
+
+def numeric_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the numeric columns of ``df`` other than ``exclude``, in column order."""
+    from pyspark.sql.types import NumericType
+
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
