@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marketscout.functions.numeric import success_score, supply_density
 from marketscout.functions.text import category_slug
-from marketscout.operators.stats import cosine, minmax_by_group, standardizer
+from marketscout.operators.stats import cosine, minmax_by_group, require_not_null, standardizer
 from marketscout.params import PROFILE_FEATURES, ModelParams, ScoreWeights
 
 # Upper bound on configured category groups; each becomes a literal expression.
@@ -181,9 +181,10 @@ def _z(features: Sequence[str]) -> list[str]:
 
 
 def standardized_profiles(profiles: DataFrame, features: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
-    """z-scores of the features over all profiles (population deviation)."""
-    apply = standardizer(profiles, features)
-    return apply(profiles, keep=["postal_code", "state"])
+    """z-scores of the features over all profiles (population deviation); fails on a null feature."""
+    checked = require_not_null(profiles, list(features), "profile features")
+    apply = standardizer(checked, features)
+    return apply(checked, keep=["postal_code", "state"])
 
 
 def standardized_centroids(
