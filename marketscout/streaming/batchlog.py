@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketscout.sources import storage
 
 COMMITTED = "_committed"
+COMPACTED = "_compacted"
 
 
 class BatchLog:
@@ -43,12 +44,24 @@ class BatchLog:
         df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}-{attempt}")
         storage.touch(spark, f"{self.root}/{COMMITTED}/{batch_id:012d}_{attempt}")
 
+    def _base(self, spark: SparkSession) -> tuple[int, str | None]:
+        """The newest compacted base: (last batch id it covers, its folder), or (-1, None)."""
+        markers = storage.list_names(spark, f"{self.root}/{COMPACTED}")
+        if not markers:
+            return -1, None
+        upto, attempt = markers[-1].split("_", 1)
+        return int(upto), f"{self.root}/compacted=upto-{upto}-{attempt}"
+
     def paths(self, spark: SparkSession) -> list[str]:
+        """The compacted base (if any) and the committed batches after it."""
+        upto, base = self._base(spark)
         latest: dict[str, str] = {}
         for m in self._markers(spark):
             batch, attempt = m.split("_", 1)
-            latest[batch] = attempt
-        return [f"{self.root}/batch={b}-{a}" for b, a in sorted(latest.items())]
+            if int(batch) > upto:
+                latest[batch] = attempt
+        batches = [f"{self.root}/batch={b}-{a}" for b, a in sorted(latest.items())]
+        return ([base] if base else []) + batches
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         paths = self.paths(spark)
@@ -56,6 +69,34 @@ class BatchLog:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
 
+    def compact(self, spark: SparkSession, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the base and every committed batch into a new base (same schema).
+
+        Readers switch to the new base when its marker appears; older folders
+        stay in place untouched, so a reader mid-scan is never disturbed.
+        """
+        markers = self._markers(spark)
+        if not markers:
+            return
+        upto = max(int(m.split("_", 1)[0]) for m in markers)
+        if upto <= self._base(spark)[0]:
+            return
+        covered = [p for p in self.paths(spark) if "compacted=" in p or int(p.rsplit("batch=", 1)[1][:12]) <= upto]
+        merged = merge(spark.read.schema(schema).parquet(*covered))
+        attempt = uuid.uuid4().hex[:12]
+        merged.write.mode("errorifexists").parquet(f"{self.root}/compacted=upto-{upto:012d}-{attempt}")
+        storage.touch(spark, f"{self.root}/{COMPACTED}/{upto:012d}_{attempt}")
+
+
+def every(n: int, log: BatchLog, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    """A per-batch hook that compacts ``log`` after every ``n`` batches (never when n is 0)."""
+
+    def hook(spark: SparkSession, batch_id: int) -> None:
+        if n and (batch_id + 1) % n == 0:
+            log.compact(spark, schema, merge)
+
+    return hook
+
 
 def start_batches(
     stream: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscout.operators import changes
-from marketscout.streaming.batchlog import BatchLog, start_batches
+from marketscout.streaming.batchlog import BatchLog, every, start_batches
 
 CHANGE_SCHEMA = (
     "business_id string, chg struct<op: string, changed_at: timestamp, change_id: bigint, name: string, "
@@ -25,22 +25,48 @@ LATE_SCHEMA = (
 )
 
 
-def start_listing_upserts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _merge_changes(partials: DataFrame) -> DataFrame:
+    return changes.latest_changes(partials.select("business_id", "chg.*"))
+
+
+def _merge_keys(partials: DataFrame) -> DataFrame:
+    return partials.distinct()
+
+
+def _merge_late(partials: DataFrame) -> DataFrame:
+    return partials.dropDuplicates(["change_id"])
+
+
+def _start(stream, log, schema, partial, merge, checkpoint, available_now, compact_every) -> StreamingQuery:
+    compact = every(compact_every, log, schema, merge)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log.write(partial(df), batch_id)
+        compact(df.sparkSession, batch_id)
+
+    return start_batches(stream, handle, checkpoint, available_now)
+
+
+def start_listing_upserts(
+    stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Log the latest change per business of each batch of the change feed."""
     log = BatchLog(f"{root}/changes")
-    return start_batches(stream, lambda df, i: log.write(changes.latest_changes(df), i), checkpoint, available_now)
+    return _start(stream, log, CHANGE_SCHEMA, changes.latest_changes, _merge_changes, checkpoint, available_now, compact_every)
 
 
 def listing_upserts_view(spark: SparkSession, root: str, listings: DataFrame) -> DataFrame:
     """The snapshot merged with the latest logged change of every business."""
-    partials = BatchLog(f"{root}/changes").read(spark, CHANGE_SCHEMA)
-    latest = changes.latest_changes(partials.select("business_id", "chg.*"))
+    latest = _merge_changes(BatchLog(f"{root}/changes").read(spark, CHANGE_SCHEMA))
     return changes.merge_latest(changes.latest_snapshot(listings), latest)
 
 
-def start_daily_changes(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_changes(
+    stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
+    """Log the distinct (day, op, change, business) keys of each batch."""
     log = BatchLog(f"{root}/change_keys")
-    return start_batches(stream, lambda df, i: log.write(changes.daily_change_keys(df), i), checkpoint, available_now)
+    return _start(stream, log, KEYS_SCHEMA, changes.daily_change_keys, _merge_keys, checkpoint, available_now, compact_every)
 
 
 def daily_changes_view(spark: SparkSession, root: str) -> DataFrame:
@@ -48,13 +74,26 @@ def daily_changes_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_late_changes(
-    stream: DataFrame, root: str, checkpoint: str, max_delay_seconds: int = 86400, available_now: bool = True
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    max_delay_seconds: int = 86400,
+    available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
+    """Divert changes that arrived more than ``max_delay_seconds`` late to a side table."""
     log = BatchLog(f"{root}/late")
-    return start_batches(
-        stream, lambda df, i: log.write(changes.late_changes(df, max_delay_seconds), i), checkpoint, available_now
+    return _start(
+        stream,
+        log,
+        LATE_SCHEMA,
+        lambda df: changes.late_changes(df, max_delay_seconds),
+        _merge_late,
+        checkpoint,
+        available_now,
+        compact_every,
     )
 
 
 def late_changes_view(spark: SparkSession, root: str) -> DataFrame:
-    return BatchLog(f"{root}/late").read(spark, LATE_SCHEMA).dropDuplicates(["change_id"])
+    return _merge_late(BatchLog(f"{root}/late").read(spark, LATE_SCHEMA))

@@ -19,7 +19,7 @@ from marketscout.functions.text import split_categories
 from marketscout.operators import listings
 from marketscout.operators.scoring import CategoryGroup, matched_categories
 from marketscout.sources import jsonl
-from marketscout.streaming.batchlog import BatchLog, start_batches
+from marketscout.streaming.batchlog import BatchLog, every, start_batches
 
 VOTES_SCHEMA = "postal_code string, city string, votes bigint, first_seq bigint"
 SUPPLY_SCHEMA = "category string, postal_code string, records bigint, success_sum double, success_n bigint"
@@ -27,17 +27,31 @@ SUPPLY_SCHEMA = "category string, postal_code string, records bigint, success_su
 
 # ------------------------------------------------------------ city consensus
 
-def start_city_consensus(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Log per-batch vote counts of listing records (needs ``seq``, ``postal_code``, ``city``)."""
+def _merge_votes(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("postal_code", "city").agg(
+        F.sum("votes").cast("bigint").alias("votes"), F.min("first_seq").alias("first_seq")
+    )
+
+
+def start_city_consensus(
+    stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
+    """Log per-batch vote counts of listing records (needs ``seq``, ``postal_code``, ``city``).
+
+    Every ``compact_every`` batches the logged counts are merged into one base.
+    """
     log = BatchLog(f"{root}/votes")
-    return start_batches(stream, lambda df, i: log.write(listings.city_vote_counts(df), i), checkpoint, available_now)
+    compact = every(compact_every, log, VOTES_SCHEMA, _merge_votes)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log.write(listings.city_vote_counts(df), batch_id)
+        compact(df.sparkSession, batch_id)
+
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def vote_counts_view(spark: SparkSession, root: str) -> DataFrame:
-    partials = BatchLog(f"{root}/votes").read(spark, VOTES_SCHEMA)
-    return partials.groupBy("postal_code", "city").agg(
-        F.sum("votes").alias("votes"), F.min("first_seq").alias("first_seq")
-    )
+    return _merge_votes(BatchLog(f"{root}/votes").read(spark, VOTES_SCHEMA))
 
 
 def city_consensus_view(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +73,31 @@ def _supply_partial(records: DataFrame, groups: Sequence[CategoryGroup]) -> Data
     )
 
 
+def _merge_supply(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("category", "postal_code").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("success_sum").alias("success_sum"),
+        F.sum("success_n").cast("bigint").alias("success_n"),
+    )
+
+
 def start_zip_supply(
-    stream: DataFrame, groups: Sequence[CategoryGroup], root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    groups: Sequence[CategoryGroup],
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Log per-batch supply partials of cleaned, category-matched listing records."""
     log = BatchLog(f"{root}/supply")
-    return start_batches(stream, lambda df, i: log.write(_supply_partial(df, groups), i), checkpoint, available_now)
+    compact = every(compact_every, log, SUPPLY_SCHEMA, _merge_supply)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log.write(_supply_partial(df, groups), batch_id)
+        compact(df.sparkSession, batch_id)
+
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def zip_supply_view(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,18 @@ def test_zip_supply_stream(spark, scratch):
     for k, (n, avg) in want.items():
         assert got[k][0] == n
         assert (avg is None and got[k][1] is None) or abs(got[k][1] - avg) <= 1e-9 * max(1.0, abs(avg))
+
+
+def test_compaction_keeps_the_view(spark, scratch):
+    folder = os.path.join(data_root(), FOLDER)
+    records = tables.listings(spark, folder)
+    _arrive(records, ["seq"], f"{scratch}/in", 5)
+    state = f"{scratch}/state"
+    query = stream_listings.start_city_consensus(
+        _stream(spark, f"{scratch}/in", records.schema), state, f"{scratch}/ckpt", compact_every=2
+    )
+    _run(query)
+    log = BatchLog(f"{state}/votes")
+    paths = log.paths(spark)
+    assert "compacted=" in paths[0] and len(paths) == 2  # base covering 4 batches, then batch 5
+    assert_same_rows(stream_listings.city_consensus_view(spark, state), folder, CASES["city_consensus"])
