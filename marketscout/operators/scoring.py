@@ -328,6 +328,34 @@ def opportunity_ranks(mart: DataFrame) -> DataFrame:
     )
 
 
+def underserved_zips(mart: DataFrame, top_share: float = 0.10) -> DataFrame:
+    """Profiles with no current supply that rank in the top ``top_share`` of their category.
+
+    The rank is the mart order (score descending, then postal code and state);
+    the cut is ceil(top_share * profiles in the category).
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("category").orderBy(F.desc("opportunity_score"), "postal_code", "state")
+    ranked = mart.withColumn("rank", F.row_number().over(w))
+    sizes = mart.groupBy("category").agg(F.count(F.lit(1)).alias("_profiles"))
+    cut = F.ceil(F.lit(top_share) * F.col("_profiles"))
+    return (
+        ranked.join(sizes, "category")
+        .where((F.col("current_supply") == 0) & (F.col("rank") <= cut))
+        .select(
+            "category",
+            "postal_code",
+            "city",
+            "state",
+            F.col("rank").cast("int").alias("rank"),
+            "opportunity_score",
+            "similarity_score",
+            "total_individuals",
+        )
+    )
+
+
 def require_groups_matched(supply: DataFrame, groups: Sequence[CategoryGroup]) -> None:
     """Fail when a configured group matches no listing (checked before any mart is written)."""
     present = {r["category"] for r in supply.select("category").distinct().collect()}

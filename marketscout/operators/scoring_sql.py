@@ -179,3 +179,16 @@ SELECT category, postal_code, state, opportunity_score,
                                ORDER BY opportunity_score DESC, postal_code, state) AS INTEGER) AS rank
 FROM scores
 """
+
+UNDERSERVED_ZIPS_SQL = f"""
+WITH {SCORING_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY opportunity_score DESC, postal_code, state) AS rnk,
+         count(*) OVER (PARTITION BY category) AS profiles_in_category
+  FROM scores
+)
+SELECT category, postal_code, city, state, CAST(rnk AS INTEGER) AS rank, opportunity_score, similarity_score,
+       total_individuals
+FROM ranked
+WHERE current_supply = 0 AND rnk <= ceil(0.10 * profiles_in_category)
+"""

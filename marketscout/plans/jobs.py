@@ -279,6 +279,11 @@ def opportunity_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.opportunity_ranks(opportunity_mart_unclustered(spark, folder))
 
 
+def underserved_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-decile opportunities per category where no matching listing exists yet."""
+    return scoring.underserved_zips(opportunity_mart_unclustered(spark, folder))
+
+
 def custom_group_mart(
     spark: SparkSession,
     folder: str,

@@ -53,6 +53,7 @@ CASES = {
     "minmax_components": scoring_sql.MINMAX_COMPONENTS_SQL,
     "opportunity_scores": scoring_sql.OPPORTUNITY_SCORES_SQL,
     "opportunity_ranks": scoring_sql.OPPORTUNITY_RANKS_SQL,
+    "underserved_zips": scoring_sql.UNDERSERVED_ZIPS_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
