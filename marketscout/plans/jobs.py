@@ -10,14 +10,8 @@ jobs whose purpose is to fail on bad data, which check eagerly).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from marketscout.operators import clustering, enrich, income, listings, scoring
-from marketscout.operators.approx import (
-    approx_distinct_businesses as _approx_distinct,
-    frequent_labels,
-)
-from marketscout.operators.changes import listing_upserts as _listing_upserts
+
+from marketscout.operators import approx, changes, clustering, enrich, income, listings, scoring
 from marketscout.params import ModelParams, ScoreWeights
 from marketscout.sources import jsonl, tables
 
@@ -149,7 +143,7 @@ def latest_listing_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    return _listing_upserts(_listings(spark, folder), tables.listing_changes(spark, folder))
+    return changes.listing_upserts(_listings(spark, folder), tables.listing_changes(spark, folder))
 
 
 # ---------------------------------------------------------------- raw lines
@@ -319,9 +313,9 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return _approx_distinct(_clean(spark, folder))
+    return approx.approx_distinct_businesses(_clean(spark, folder))
 
 
 def approx_label_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return frequent_labels(_clean(spark, folder))
+    return approx.frequent_labels(_clean(spark, folder))
 

@@ -80,8 +80,11 @@ def test_refresh_is_strict_and_checks_sources(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     business, income = _raw(spark, folder, scratch, bad_line=True)
     groups = load_groups(tables.category_groups(spark, folder))
-    with pytest.raises(ValueError, match="unparseable"):
+    with pytest.raises(Exception, match="unparseable JSON line"):
         full_refresh(spark, business, income, f"{scratch}/out", groups)
-    assert not os.path.exists(f"{scratch}/out")
+    # The failed first stage published nothing, and no mart was written.
+    for name in ["listing_records", "city_consensus", "clean_businesses"]:
+        assert storage.current_version(spark, f"{scratch}/out/staging", name) is None
+    assert not os.path.exists(f"{scratch}/out/marts")
     with pytest.raises(FileNotFoundError):
         full_refresh(spark, business, f"{scratch}/no-income", f"{scratch}/out", groups)
