@@ -314,6 +314,32 @@ def opportunity_mart(
     return mart_rows(score_stages(joined, profiles, groups, params, approximate_threshold).scored)
 
 
+def clustered_opportunity_mart(
+    joined: DataFrame,
+    profiles: DataFrame,
+    groups: Sequence[CategoryGroup],
+    params: ModelParams = ModelParams(),
+    approximate_threshold: bool = False,
+) -> DataFrame:
+    """The mart with k-means cluster labels, clustering and scoring run concurrently.
+
+    Labels do not enter any score, so the k-means fits (bounded by the number
+    of profiles, but many small jobs) run in a driver thread while the scoring
+    plan executes; the labels join the scored rows at the end.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from marketscout.operators.clustering import cluster_labels
+
+    profiles = profiles.persist()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(lambda: cluster_labels(profiles, params).persist())
+        scored = score_stages(joined, profiles, groups, params, approximate_threshold).scored.persist()
+        scored.count()
+        labels = pending.result()
+    return scored.drop("cluster_id").join(labels, ["postal_code", "state"]).select(*MART_COLUMNS)
+
+
 def opportunity_ranks(mart: DataFrame) -> DataFrame:
     """1-based rank within each category: best score first, then postal code, then state.
 

@@ -46,12 +46,20 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.zip_profiles(_joined(spark, folder))
 
 
-def _stages(spark: SparkSession, folder: str, params: ModelParams = ModelParams(), clustered: bool = False):
+def _stages(spark: SparkSession, folder: str, params: ModelParams = ModelParams()):
     joined = _joined(spark, folder).persist()
-    profiles = enrich.zip_profiles(joined)
-    if clustered:
-        profiles = clustering.cluster_zips(profiles, params)
-    return scoring.score_stages(joined, profiles, _groups(spark, folder), params)
+    return scoring.score_stages(joined, enrich.zip_profiles(joined), _groups(spark, folder), params)
+
+
+def _clustered_mart(
+    spark: SparkSession,
+    folder: str,
+    groups: list[scoring.CategoryGroup],
+    params: ModelParams = ModelParams(),
+    approximate: bool = False,
+) -> DataFrame:
+    joined = _joined(spark, folder).persist()
+    return scoring.clustered_opportunity_mart(joined, enrich.zip_profiles(joined), groups, params, approximate)
 
 
 # ---------------------------------------------------------------- income
@@ -255,7 +263,7 @@ def opportunity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opportunity_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.mart_rows(_stages(spark, folder, clustered=True).scored)
+    return _clustered_mart(spark, folder, _groups(spark, folder))
 
 
 def opportunity_mart_unclustered(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,9 +272,8 @@ def opportunity_mart_unclustered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_opportunity_mart(spark: SparkSession, folder: str) -> DataFrame:
-    joined = _joined(spark, folder).persist()
-    profiles = clustering.cluster_zips(enrich.zip_profiles(joined))
-    return scoring.opportunity_mart(joined, profiles, _groups(spark, folder), approximate_threshold=True)
+    """The mart with the anchor threshold from a quantile sketch instead of the exact quantile."""
+    return _clustered_mart(spark, folder, _groups(spark, folder), approximate=True)
 
 
 def opportunity_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,11 +294,10 @@ def custom_group_mart(
 ) -> DataFrame:
     """The mart for a user-chosen group, quantile and weights; fails if the group matches nothing."""
     params = ModelParams(anchor_quantile=quantile, weights=weights)
-    joined = _joined(spark, folder).persist()
     group = scoring.custom_group(labels)
-    stages = scoring.score_stages(joined, clustering.cluster_zips(enrich.zip_profiles(joined), params), [group], params)
-    scoring.require_groups_matched(stages.supply, [group])
-    return scoring.mart_rows(stages.scored)
+    supply = scoring.zip_category_supply(scoring.category_listings(_joined(spark, folder), [group]))
+    scoring.require_groups_matched(supply, [group])
+    return _clustered_mart(spark, folder, [group], params)
 
 
 # ---------------------------------------------------------------- clustering
