@@ -187,3 +187,25 @@ def test_ranks_break_score_ties_by_postal_code_then_state(spark):
     )
     got = [(r["postal_code"], r["state"], r["rank"]) for r in scoring.opportunity_ranks(mart).orderBy("rank").collect()]
     assert got == [("0", "ZZ", 1), ("1", "AK", 2), ("1", "TX", 3), ("2", "TX", 4)]
+
+
+def test_income_quality_report_counts(spark):
+    df = _income(
+        spark,
+        [
+            (2134, "MA", 1, 10.0, 20.0, 5.0),
+            (2134, "MA", 1, 12.0, 20.0, 5.0),  # repeated bracket 1
+            (2134, "MA", 2, 0.0, 0.0, 0.0),  # zero row, undefined ratio
+            (2134, "MA", None, 1.0, 1.0, 0.0),  # null bracket
+            (0, "MA", 1, 5.0, 5.0, 1.0),  # state total
+            (0, "MA", 1, 5.0, 5.0, 1.0),  # repeated bracket of the placeholder code
+            (99999, None, 3, 1.0, 1.0, 1.0),  # null state forms its own row
+        ],
+    )
+    got = {r["state"]: r.asDict() for r in income.income_quality_report(df).collect()}
+    ma = got["MA"]
+    assert (ma["rows"], ma["sentinel_rows"], ma["null_bracket_rows"], ma["zero_rows"], ma["undefined_ratio_rows"]) == (6, 2, 1, 1, 1)
+    # One real code with brackets 1 and 2 present: 4 missing; repeats counted for every code.
+    assert (ma["codes"], ma["missing_brackets"], ma["repeated_brackets"]) == (1, 4, 2)
+    none = got[None]
+    assert (none["rows"], none["sentinel_rows"], none["codes"], none["missing_brackets"]) == (1, 1, 0, 0)
