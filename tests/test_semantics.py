@@ -209,3 +209,36 @@ def test_income_quality_report_counts(spark):
     assert (ma["codes"], ma["missing_brackets"], ma["repeated_brackets"]) == (1, 4, 2)
     none = got[None]
     assert (none["rows"], none["sentinel_rows"], none["codes"], none["missing_brackets"]) == (1, 1, 0, 0)
+
+
+def test_loss_report_and_unmatched_reasons(spark):
+    from marketscout.operators import enrich
+
+    records = _listings(
+        spark,
+        [
+            (1, "a", "X", "TX", None, None, 4.0, 1),
+            (2, "b", "X", "TX", "", None, 4.0, 1),
+            (3, "c", "X", "TX", "99999", None, 4.0, 1),
+            (4, "d", "X", "TX", "12345-6789", None, 4.0, 1),
+            (5, "e", "X", "ok", "2134", None, 4.0, 1),  # code known under another state
+            (6, "f", "X", "tx ", "77001", None, 4.0, 1),
+            (7, "g", "X", None, "77001", None, 4.0, 1),  # null state matches nothing
+            (8, "h", "X", "TX", "55555", None, 4.0, 1),  # code without demographics
+        ],
+    )
+    features = spark.createDataFrame(
+        [("02134", "MA", *([0.1] * 12), 10.0), ("77001", "TX", *([0.1] * 12), 10.0)],
+        ["postal_code", "state", *PROFILE_FEATURES],
+    )
+    report = {r["reason"]: (r["records"], r["share"]) for r in enrich.listing_quality_report(records, features).collect()}
+    assert report == {
+        "null_postal_code": (1, 1 / 8),
+        "sentinel_postal_code": (2, 2 / 8),
+        "non_numeric_postal_code": (1, 1 / 8),
+        "no_income_match": (3, 3 / 8),
+        "kept": (1, 1 / 8),
+    }
+    clean = listings.clean_businesses(records)
+    reasons = {r["business_id"]: r["reason"] for r in enrich.unmatched_listings(clean, features).collect()}
+    assert reasons == {"e": "state_mismatch", "g": "state_mismatch", "h": "no_postal_code"}
