@@ -242,3 +242,23 @@ def test_loss_report_and_unmatched_reasons(spark):
     clean = listings.clean_businesses(records)
     reasons = {r["business_id"]: r["reason"] for r in enrich.unmatched_listings(clean, features).collect()}
     assert reasons == {"e": "state_mismatch", "g": "state_mismatch", "h": "no_postal_code"}
+
+
+def test_codes_in_two_states(spark):
+    from marketscout.operators import enrich
+
+    features = spark.createDataFrame(
+        [
+            ("02134", "MA", *([0.1] * 12), 10.0),
+            ("02134", "Ma", *([0.1] * 12), 10.0),  # another state value: compared as given
+            ("02134", "CT", *([0.1] * 12), 10.0),
+            ("77001", "TX", *([0.1] * 12), 10.0),
+            ("88888", "NM", *([0.1] * 12), 10.0),
+            ("88888", "AZ", *([0.1] * 12), 10.0),
+        ],
+        ["postal_code", "state", *PROFILE_FEATURES],
+    )
+    records = _listings(spark, [(1, "a", "X", "MA", "2134", None, 4.0, 1), (2, "a", "X", "TX", "02134", None, 4.0, 1)])
+    clean = listings.clean_businesses(records)
+    got = {r["postal_code"]: (r["states"], r["listings"]) for r in enrich.zip_state_conflicts(features, clean).collect()}
+    assert got == {"02134": (["CT", "MA", "Ma"], 2), "88888": (["AZ", "NM"], 0)}
