@@ -61,3 +61,13 @@ def test_approx_threshold_rank_error(spark):
         target = 0.95 * (n - 1)
         assert equal >= 1
         assert any(abs(p - target) <= max(0.01 * n, 1.0) for p in range(below, below + equal))
+
+
+def test_approx_mart_covers_every_profile(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    approx = jobs.approx_opportunity_mart(spark, folder).persist()
+    exact = jobs.opportunity_mart_unclustered(spark, folder)
+    keys = ["category", "postal_code", "state"]
+    assert sorted(map(tuple, approx.select(*keys).collect())) == sorted(map(tuple, exact.select(*keys).collect()))
+    assert approx.where((F.col("opportunity_score") < 0) | (F.col("opportunity_score") > 1 + 1e-12)).count() == 0
+    assert approx.where(F.col("cluster_id").isNull()).count() == 0
