@@ -60,3 +60,12 @@ def test_marriage_ratio_zero_denominator_is_null(spark):
     df = spark.createDataFrame([(10.0, 40.0), (0.0, 0.0), (5.0, 0.0), (None, 3.0)], "m double, n double")
     got = [r[0] for r in df.select(marriage_ratio("m", "n")).collect()]
     assert got == [0.5, None, None, None]
+
+
+def test_custom_group_slug_matches_spark_slug(spark):
+    from marketscout.operators.scoring import custom_group
+
+    groups = [["Health & Medical"], ["Bars", "Nightlife"], ["Pizza", "Sandwiches"], ["A  &  B", "C&D", "É t"], [" x "]]
+    df = spark.createDataFrame([(g,) for g in groups], "labels array<string>")
+    spark_slugs = [r[0] for r in df.select(category_slug("labels")).collect()]
+    assert spark_slugs == [custom_group(g).category for g in groups]
