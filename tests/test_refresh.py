@@ -88,3 +88,19 @@ def test_refresh_is_strict_and_checks_sources(spark, scratch):
     assert not os.path.exists(f"{scratch}/out/marts")
     with pytest.raises(FileNotFoundError):
         full_refresh(spark, business, f"{scratch}/no-income", f"{scratch}/out", groups)
+
+
+def test_rerun_publishes_a_new_version_and_readers_see_one(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    business, income = _raw(spark, folder, scratch)
+    groups = load_groups(tables.category_groups(spark, folder))
+    out = f"{scratch}/out"
+    first = full_refresh(spark, business, income, out, groups).count()
+    v1 = storage.current_version(spark, out, "marts")
+    second = full_refresh(spark, business, income, out, groups).count()
+    v2 = storage.current_version(spark, out, "marts")
+    assert v1 != v2 and first == second
+    # Both versions stay on storage; the published read returns exactly one of them.
+    assert len([n for n in storage.list_names(spark, f"{out}/marts") if n.startswith("v=")]) == 2
+    assert read_published(spark, out, "marts").count() == second
+    assert read_published(spark, out, "clean_businesses").count() == jobs.clean_businesses(spark, folder).count()
