@@ -48,3 +48,22 @@ def test_listing_scan_is_pruned_and_filtered(spark):
 def test_numeric_features_of_profiles(spark):
     profiles = jobs.zip_profiles(spark, os.path.join(data_root(), "sf0.001"))
     assert numeric_features(profiles, exclude=["cluster_id"]) == list(PROFILE_FEATURES)
+
+
+def _final_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_demographic_join_is_broadcast(spark):
+    plan = _final_plan(jobs.enrich_businesses(spark, os.path.join(data_root(), "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_vote_shuffles_follow_partial_aggregation(spark):
+    plan = jobs.city_consensus(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1 : i + 3])
+            assert "partial_" in below, f"shuffle without map-side aggregation:\n{line}\n{below}"
