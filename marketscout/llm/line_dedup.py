@@ -25,8 +25,14 @@ class SeenLines:
 
     @staticmethod
     def _run(keys: DataFrame) -> DataFrame:
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return checkpointed(keys.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
+        """Writes keys so that later plans know their partitions and order, which only fixed plans record."""
+        conf = keys.sparkSession.conf
+        partitions, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return checkpointed(keys.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
+        finally:
+            conf.set("spark.sql.adaptive.enabled", adaptive)
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Takes a batch's lines and returns those keys no earlier batch had, with their ``first`` document."""
