@@ -58,7 +58,8 @@ def _propagate(state: DataFrame, shards: int) -> tuple[DataFrame, int]:
     """One round: linked documents move towards the shard that holds most of their neighbours."""
     votes = state.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
     strongest = F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("best")
-    best = votes.groupBy("link").agg(strongest, F.sum("n").alias("members")).where("members > 1")
+    # Kept apart so that the join reads plain shuffles, whose hot groups Spark splits.
+    best = checkpointed(votes.groupBy("link").agg(strongest, F.sum("n").alias("members")).where("members > 1"))
     # -1: free to go anywhere; -2: linked and at home
     wish = F.when(F.col("best").isNull(), -1).when(F.col("best") == F.col("shard"), -2).otherwise(F.col("best"))
     wishes = checkpointed(state.join(best, "link", "left").withColumn("wish", wish).drop("best", "members"))
