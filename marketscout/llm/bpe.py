@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketscout.llm.text import FOLD
 
 #: Chunks of text whose ids a worker remembers in each of two halves.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _LATEST = 1 << 62
 
@@ -93,7 +93,7 @@ class BytePairEncoder:
                 text = plain(token)
                 self._endings.add_word(text, (i, len(text)))
         self._endings.make_automaton()
-        self._meets = lru_cache(4 * REMEMBERED)(self._may_meet)
+        self._meets = lru_cache(2 * REMEMBERED)(self._may_meet)
 
     def _may_meet(self, left: int, right: int, until: int = _LATEST) -> bool:
         """Whether no merge joins across the border of two tokens before merge ``until``.
