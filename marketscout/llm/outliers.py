@@ -21,6 +21,8 @@ GROUP = ["lang", "source"]
 #: symbols, repeated lines and repeated words.
 FLOORS = (1.0, 0.12, 0.05, 0.1, 0.1)
 SIZE = len(FLOORS)
+#: Groups whose estimates, some 200 bytes each, may go to every task; more are joined by a shuffle.
+SENT_GROUPS = 50_000
 #: Part of each group that the centre and covariance come from.
 CORE = 0.75
 #: Squared distance beyond which a document is rejected, in units of a standard normal vector.
@@ -136,9 +138,12 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def keep_usual_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that pass, with the columns they came with.
 
-    Reads the texts twice, to fit and to judge, rather than send them through a shuffle.
+    Reads the texts twice, to fit and to judge, rather than send them through a
+    shuffle, unless there are more than :data:`SENT_GROUPS` groups.
     """
     statistics, kept = unused_name(docs, "statistics"), unused_name(docs, "kept")
     measured = docs.withColumn(statistics, text_statistics(F.col(text_column)))
     estimates = robust_estimates(checkpointed(_vectors(measured, statistics)))
+    if estimates.count() <= SENT_GROUPS:
+        estimates = F.broadcast(estimates)
     return _judged(measured, statistics, estimates, kept).where(F.col(kept)).select(*docs.columns)

@@ -131,4 +131,5 @@ def text_statistics(text: Column) -> Column:
     def statistics(texts: pd.Series) -> pd.DataFrame:
         return _measured(texts)
 
-    return statistics(utf8(text))
+    # Optimisers copy deterministic expressions into each filter above them and run them again.
+    return statistics.asNondeterministic()(utf8(text))
