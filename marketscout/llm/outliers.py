@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketscout.llm.text import checkpointed, text_statistics, unused_name
 
@@ -55,7 +56,7 @@ def _distance(x: Column, centre: Column, inverse: Column) -> Column:
     return sum(terms, F.lit(0.0))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _inverse(centre: pd.Series, products: pd.Series) -> pd.Series:
     """Inverse covariance from mean and mean products, the floors added to its diagonal."""
     upper = np.triu_indices(SIZE)
