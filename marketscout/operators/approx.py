@@ -1,8 +1,7 @@
 """Approximate aggregates with stated error bounds and bounded memory.
 
-* Distinct businesses per postal code: HyperLogLog++ sketches
-  (``approx_count_distinct``), merged across partitions like any partial
-  aggregate.
+* Distinct businesses per postal code: HyperLogLog sketches that count small
+  sets exactly, merged across partitions like any partial aggregate.
 * Frequent labels: a Misra-Gries summary of at most ``k`` counters per
   partition (``mapInPandas``), merged by summing counters per label.  Each
   summary under-counts a label by at most n_p / (k + 1), so the merged
@@ -20,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_businesses(clean: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def approx_distinct_businesses(clean: DataFrame, lg_k: int = 12) -> DataFrame:
     """Exact record count and estimated distinct business ids per postal code."""
     return clean.groupBy("postal_code").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("business_id", relative_sd).alias("businesses"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("business_id", lg_k)).alias("businesses"),
     )
 
 

@@ -159,14 +159,20 @@ def kept_records(listings: DataFrame) -> DataFrame:
     return _padded(listings.where(code.isNotNull())).where(~code.isin(*SENTINEL_ZIPS) & is_digits(code))
 
 
-def clean_businesses(listings: DataFrame, consensus: DataFrame | None = None, order_col: str = "seq") -> DataFrame:
+def clean_businesses(
+    listings: DataFrame,
+    consensus: DataFrame | None = None,
+    order_col: str = "seq",
+    require_review_count: bool = True,
+) -> DataFrame:
     """Typed, filtered listings with canonical cities; never deduplicated.
 
-    Fails when a kept record has a null ``review_count``.
+    Fails when a kept record has a null ``review_count``, unless told otherwise.
     """
     if consensus is None:
         consensus = city_consensus(listings, order_col)
-    return clean_businesses_from_kept(with_consensus_city(kept_records(listings), consensus))
+    kept = with_consensus_city(kept_records(listings), consensus)
+    return clean_businesses_from_kept(kept, require_review_count=require_review_count)
 
 
 def clean_businesses_from_kept(

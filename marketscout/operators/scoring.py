@@ -33,9 +33,6 @@ from marketscout.functions.text import category_slug
 from marketscout.operators.stats import cosine, minmax_by_group, require_not_null, standardizer
 from marketscout.params import PROFILE_FEATURES, ModelParams, ScoreWeights
 
-# Upper bound on configured category groups; each becomes a literal expression.
-MAX_GROUPS = 512
-
 MART_COLUMNS = (
     "category",
     "postal_code",
@@ -65,11 +62,9 @@ def category_slugs(groups: DataFrame) -> DataFrame:
     return groups.select("group_no", category_slug("labels").alias("slug"))
 
 
-def load_groups(groups: DataFrame, max_groups: int = MAX_GROUPS) -> list[CategoryGroup]:
-    """The configured groups in ``group_no`` order, after checking their number."""
-    rows = category_table(groups).orderBy("group_no").limit(max_groups + 1).collect()
-    if len(rows) > max_groups:
-        raise ValueError(f"more than {max_groups} category groups")
+def load_groups(groups: DataFrame) -> list[CategoryGroup]:
+    """The configured groups in ``group_no`` order; configuration, so read whole."""
+    rows = category_table(groups).orderBy("group_no").collect()
     return [CategoryGroup(r["category"], tuple(r["labels"])) for r in rows]
 
 

@@ -175,8 +175,9 @@ def enrich_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    joined = enrich.join_demographics(_clean(spark, folder), _features(spark, folder))
-    return enrich.null_key_violations(joined)
+    # The cleaner must let null review counts through here, or none could be counted.
+    clean = listings.clean_businesses(_listings(spark, folder), require_review_count=False)
+    return enrich.null_key_violations(enrich.join_demographics(clean, _features(spark, folder)))
 
 
 def unmatched_listings(spark: SparkSession, folder: str) -> DataFrame:
