@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscout.llm.components import connected_components
-from marketscout.llm.text import FOLD, checkpointed, utf8
+from marketscout.llm.text import FOLD, checkpointed, unused_name, utf8
 
 #: Fingerprints in a bucket beyond which its pairs aren't compared one by one.
 DENSE_BUCKET = 128
@@ -95,6 +95,22 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return pairs.unionByName(through).distinct()
 
 
+def _components(docs: DataFrame, id_column: str, text_column: str, width: int, distance: int) -> DataFrame:
+    """``doc_id``, ``version`` (a hash that tells rows with one id apart), ``f`` and ``component_id``."""
+    text = F.col(text_column)
+    rows = checkpointed(
+        docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("version"), simhash(text, width).alias("f"))
+    )
+    prints = checkpointed(rows.groupBy("f").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(similar_fingerprints(prints.select("f"), distance))
+    groups = prints.join(roots.withColumnRenamed("node", "f"), "f", "left").select(
+        "f", "first_id", F.coalesce("root", "f").alias("root")
+    )
+    least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = groups.join(least, "root").select("f", "component_id")
+    return rows.join(named, "f")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -110,23 +126,19 @@ def near_duplicates(
     Texts without words have fingerprint zero and are linked like any other;
     rows with a null id take part and get the component of their fingerprint.
     """
-    rows = checkpointed(
-        docs.select(F.col(id_column).alias("doc_id"), simhash(F.col(text_column), width).alias("f"))
-    )
-    prints = checkpointed(rows.groupBy("f").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(similar_fingerprints(prints.select("f"), distance))
-    groups = prints.join(roots.withColumnRenamed("node", "f"), "f", "left").select(
-        "f", "first_id", F.coalesce("root", "f").alias("root")
-    )
-    least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(least, "root").select("f", "component_id")
-    return rows.join(named, "f").select(
+    return _components(docs, id_column, text_column, width, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those whose group has one with a smaller ``doc_id``."""
-    groups = near_duplicates(docs, width=width, distance=distance)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those whose group has one with a smaller ``doc_id``.
+
+    Of rows that share an id, each goes or stays by its own text; rows without
+    an id stay.
+    """
+    version = unused_name(docs, "version")
+    groups = _components(docs, "doc_id", "text", width, distance)
+    copies = groups.where("doc_id != component_id").select("doc_id", F.col("version").alias(version)).distinct()
+    keyed = docs.withColumn(version, F.xxhash64("text"))
+    return keyed.join(copies, ["doc_id", version], "left_anti").select(*docs.columns)

@@ -77,6 +77,15 @@ def test_near_duplicates_link_like_all_pairs(docs, rows, monkeypatch):
             assert found[i] == (None if expected == 10**9 else expected)
 
 
+def test_one_document_of_each_near_group_stays(spark):
+    long = " ".join(WORDS * 12)
+    made = [(1, long, "v"), (2, long + " end", "v"), (3, "other words " * 9, "v"), (2, "nothing like the rest of them", None), (None, long, None)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, version string")
+    stay = simhash.drop_near_duplicates(docs)
+    assert stay.columns == docs.columns
+    assert sorted(map(tuple, stay.collect()), key=str) == sorted((made[i] for i in (0, 2, 3, 4)), key=str)
+
+
 def test_tokens_equal_the_tokenizers_library(docs, rows):
     path = default_vocabulary()
     library = Tokenizer.from_file(path)
