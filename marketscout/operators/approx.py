@@ -2,19 +2,14 @@
 
 * Distinct businesses per postal code: HyperLogLog sketches that count small
   sets exactly, merged across partitions like any partial aggregate.
-* Frequent labels: a Misra-Gries summary of at most ``k`` counters per
-  partition (``mapInPandas``), merged by summing counters per label.  Each
-  summary under-counts a label by at most n_p / (k + 1), so the merged
-  estimate is within N / (k + 1) of the true count; a label is reported when
-  its estimate reaches ``(support - error) * N``.
+* Frequent labels: a frequent-items sketch of bounded size, merged across
+  partitions, whose counts are never too low.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,31 +22,16 @@ def approx_distinct_businesses(clean: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = counters.add(batch["label"].value_counts(), fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"label": counters.index.astype(str), "count": counters.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def frequent_labels(clean: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Labels whose share of all label occurrences is at least ``support``, with estimated counts.
 
     Every label at or above ``support`` is returned, none below
-    ``support - 2 * error`` is, and estimates are within ``error * N``.
+    ``support - error`` is, and estimates exceed the count by ``error * N`` at most.
     """
-    capacity = math.ceil(1.0 / error)
-    occurrences = clean.select(F.explode("categories").alias("label"))
-    summaries = occurrences.mapInPandas(_misra_gries(capacity), "label string, count long")
-    merged = summaries.groupBy("label").agg(F.sum("count").alias("estimated_count"))
-    total = occurrences.select(F.count(F.lit(1))).scalar()
-    return merged.where(F.col("estimated_count") >= F.lit(support - error) * total).select(
-        "label", F.col("estimated_count").cast("bigint").alias("estimated_count")
+    # The sketch's error is 3.5 over its table size, of which it fills three quarters.
+    tracked, most = math.ceil(0.75 * 3.5 / error), math.ceil(1 / (support - error))
+    labels = clean.select(F.explode("categories").alias("label")).where("label is not null")
+    counted = labels.agg(F.expr(f"approx_top_k(label, {most}, {max(tracked, most)})").alias("top"), F.count("label").alias("n"))
+    return counted.select("n", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("n")).select(
+        F.col("item").alias("label"), F.col("count").alias("estimated_count")
     )

@@ -52,6 +52,7 @@ class ModelParams:
     anchor_quantile: float = 0.95
     weights: ScoreWeights = field(default_factory=ScoreWeights)
     n_clusters: int = 5
+    cluster_features: tuple[str, ...] = CLUSTER_FEATURES
     seed: int = 42
     n_init: int = 10
     max_iter: int = 300

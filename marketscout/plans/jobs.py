@@ -9,9 +9,12 @@ jobs whose purpose is to fail on bad data, which check eagerly).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketscout.operators import approx, changes, clustering, enrich, income, listings, scoring
+from marketscout.operators import approx, changes, clustering, enrich, history, income, listings, regression, scoring
 from marketscout.params import ModelParams, ScoreWeights
 from marketscout.sources import jsonl, tables
 
@@ -317,6 +320,58 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.cluster_summary(clustered, joined)
 
 
+def configured_zip_clusters(
+    spark: SparkSession,
+    folder: str,
+    features: tuple[str, ...] = (
+        "ratio_under_25k", "ratio_over_200k", "marriage_ratio_50k_to_75k", "total_individuals"
+    ),
+    clusters: int = 4,
+) -> DataFrame:
+    """Profiles in as many clusters, by as many features, as the caller chooses."""
+    return clustering.cluster_zips(
+        _profiles(spark, folder), ModelParams(n_clusters=clusters, cluster_features=features)
+    )
+
+
+# ---------------------------------------------------------------- over time
+
+def _mart_of(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
+    joined = enrich.join_demographics(clean, _features(spark, folder)).persist()
+    return scoring.mart_rows(scoring.score_stages(joined, enrich.zip_profiles(joined), _groups(spark, folder)).scored)
+
+
+def expected_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Where supply falls short of what similar places have."""
+    return regression.expected_supply(_stages(spark, folder).profiles)
+
+
+def supply_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Open businesses of each category and postal code, month by month."""
+    return history.supply_trend(_listings(spark, folder), tables.listing_changes(spark, folder), _groups(spark, folder))
+
+
+def mart_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """How the change feed moves each place's supply, score and rank."""
+    old, new = (
+        _mart_of(spark, folder, history.clean_snapshot(records))
+        for records in (latest_listing_versions(spark, folder), listing_upserts(spark, folder))
+    )
+    return history.mart_movements(old, new)
+
+
+def opportunity_backtest(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Scores as of ``cutoff`` against the businesses that appeared from then on."""
+    records = _listings(spark, folder)
+    before = records.where(F.col("extracted_at") < F.timestamp_seconds(F.lit(cutoff.timestamp())))
+    mart = _mart_of(spark, folder, listings.clean_businesses(before))
+    new = records.join(before.select("business_id").distinct(), "business_id", "left_anti")
+    opened = history.clean_snapshot(listings.latest_listing_versions(new))
+    return history.opportunity_backtest(mart, opened, _groups(spark, folder))
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_businesses(spark: SparkSession, folder: str) -> DataFrame:

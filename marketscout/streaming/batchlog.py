@@ -21,6 +21,7 @@ from marketscout.sources import storage
 
 COMMITTED = "_committed"
 COMPACTED = "_compacted"
+STREAM = "_stream"
 
 
 class BatchLog:
@@ -36,8 +37,22 @@ class BatchLog:
         prefix = f"{batch_id:012d}_"
         return any(m.startswith(prefix) for m in self._markers(spark))
 
+    def _claim(self, spark: SparkSession) -> None:
+        """Ties the log to one streaming query, whose batch numbers it relies on.
+
+        A query with a new checkpoint counts from 0 again, so its batches would
+        look like committed ones and be dropped.
+        """
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owners = storage.list_names(spark, f"{self.root}/{STREAM}")
+        if query and not owners:
+            storage.touch(spark, f"{self.root}/{STREAM}/{query}")
+        elif query and query not in owners:
+            raise ValueError(f"{self.root} holds the batches of another stream: use its checkpoint or a new folder")
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        self._claim(spark)
         if self.committed(spark, batch_id):
             return
         attempt = uuid.uuid4().hex[:12]

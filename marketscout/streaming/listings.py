@@ -117,7 +117,9 @@ RECORDS_SCHEMA = (
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string, reason string"
 
 
-def start_clean_listings(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_clean_listings(
+    stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Parse each batch of raw lines: quarantine bad lines, log kept records and city votes.
 
     ``stream`` carries ``line_id``, ``file_name``, ``line_no`` and ``line``.
@@ -125,6 +127,11 @@ def start_clean_listings(stream: DataFrame, root: str, checkpoint: str, availabl
     records_log = BatchLog(f"{root}/records")
     quarantine_log = BatchLog(f"{root}/quarantine")
     votes_log = BatchLog(f"{root}/votes")
+    compact = [
+        every(compact_every, quarantine_log, QUARANTINE_SCHEMA, lambda lines: lines),
+        every(compact_every, votes_log, VOTES_SCHEMA, _merge_votes),
+        every(compact_every, records_log, RECORDS_SCHEMA, lambda records: records),
+    ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -136,6 +143,8 @@ def start_clean_listings(stream: DataFrame, root: str, checkpoint: str, availabl
                 "line_id", "business_id", "name", "state", "stars", "review_count", "categories", "postal_code"
             )
             records_log.write(kept, batch_id)
+            for hook in compact:
+                hook(batch.sparkSession, batch_id)
         finally:
             batch.unpersist()
 
