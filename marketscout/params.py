@@ -55,7 +55,6 @@ class ModelParams:
     cluster_features: tuple[str, ...] = CLUSTER_FEATURES
     seed: int = 42
     n_init: int = 10
-    max_iter: int = 300
     # Zero vectors: a norm below this counts as zero in cosine similarity.
     norm_epsilon: float = 1e-12
     # Relative rank error of the approximate anchor threshold.

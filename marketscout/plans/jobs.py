@@ -14,7 +14,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscout.operators import approx, changes, clustering, enrich, history, income, listings, regression, scoring
+from marketscout.operators import (
+    approx,
+    catchment,
+    changes,
+    clustering,
+    enrich,
+    history,
+    income,
+    listings,
+    lookalikes,
+    regression,
+    scoring,
+    untapped,
+)
 from marketscout.params import ModelParams, ScoreWeights
 from marketscout.sources import jsonl, tables
 
@@ -334,6 +347,31 @@ def configured_zip_clusters(
     )
 
 
+# ---------------------------------------------------------------- places compared
+
+def lookalike_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """For every place the ten others most like it in income, marriage and population."""
+    return lookalikes.lookalikes(scoring.standardized_profiles(_profiles(spark, folder).persist()))
+
+
+def catchment_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Competition within 50 km of each place, across postal-code borders."""
+    latest = latest_listing_versions(spark, folder)
+    return catchment.catchment_supply(latest, _profiles(spark, folder).persist(), _groups(spark, folder))
+
+
+def untapped_zips(spark: SparkSession, folder: str, income_rows: DataFrame | None = None) -> DataFrame:
+    """Places with tax data but no listing, scored by the model of the marts.
+
+    ``income_rows`` may name other places to judge than those of the folder's table.
+    """
+    features = _features(spark, folder) if income_rows is None else income.income_features(income_rows)
+    joined = _joined(spark, folder).persist()
+    profiles, groups = enrich.zip_profiles(joined).persist(), _groups(spark, folder)
+    stages = scoring.score_stages(joined, profiles, groups)
+    return untapped.untapped_zips(features, _clean(spark, folder), profiles, stages, groups)
+
+
 # ---------------------------------------------------------------- over time
 
 def _mart_of(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
