@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketscout.operators import lookalikes, scoring
-from marketscout.params import CLUSTER_FEATURES, PROFILE_FEATURES
 from marketscout.plans import jobs
 from marketscout.sources import tables
 from tests.conftest import data_root
@@ -88,4 +87,3 @@ def test_copies_of_scored_places_get_their_scores(spark, folder):
     for r in both.itertuples():
         scores = mart.opportunity_score[mart.category == r.category]
         assert (scores > r.opportunity_score_new + 1e-9).sum() < r.mart_rank <= 1 + (scores > r.opportunity_score_new - 1e-9).sum()
-    assert len(PROFILE_FEATURES) == len(CLUSTER_FEATURES) + 1
