@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,64 +29,72 @@ def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> D
     )
 
 
-def allowed_moves(wanted: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of the ``wanted`` moves between shards can happen, and which free documents make room.
+def place_groups(
+    groups: list[tuple[int, int, int]], room: list[int], stay: bool
+) -> tuple[list[tuple[int, int, int, int, int]], list[int], list[int]]:
+    """Homes for groups of documents that belong together, largest first.
+
+    ``groups`` has the members, the preferred shard and the number of all groups
+    alike in both; ``room`` what each shard can hold.  A group goes to the shard
+    it prefers (if ``stay``) or else to the fullest one that has room for all of it.
 
-    ``wanted[a, b]`` documents of shard ``a`` want to be in ``b``; ``free[a]``
-    documents there have no links and may go anywhere.  Sizes stay as they are:
-    what a shard gains beyond what leaves it goes out as free documents.
+    Returns orders (members, preferred shard, first and end number of the
+    groups, home), the room left and the sizes of the groups that no shard has
+    room for.  The home of the n-th of those is ``-2 - n``.
     """
-    moves = wanted.copy()
-    while True:
-        gain = moves.sum(axis=0) - moves.sum(axis=1)
-        over = gain - free
-        if (over <= 0).all():
-            break
-        shard = int(over.argmax())
-        source = int(moves[:, shard].argmax())
-        moves[source, shard] -= min(moves[source, shard], over[shard])
-    back = np.zeros_like(moves)
-    for shard in np.flatnonzero(gain > 0):
-        for short in np.flatnonzero(gain < 0):
-            n = min(gain[shard], -gain[short])
-            back[shard, short] += n
-            gain[shard] -= n
-            gain[short] += n
-    return moves, back
-
-
-def _propagate(state: DataFrame, shards: int) -> tuple[DataFrame, int]:
-    """One round: linked documents move towards the shard that holds most of their neighbours."""
+    room, orders, cut = list(room), [], []
+    for members, wish, number in sorted(groups, reverse=True):
+        done = 0
+        while done < number:
+            fits = [(left, shard) for shard, left in enumerate(room) if left >= members]
+            if not fits:
+                orders.append((members, wish, done, done + 1, -2 - len(cut)))
+                cut.append(members)
+                done += 1
+                continue
+            home = wish if stay and room[wish] >= members else min(fits)[1]
+            n = min(number - done, room[home] // members)
+            orders.append((members, wish, done, done + n, home))
+            room[home] -= n * members
+            done += n
+    return orders, room, cut
+
+
+def fill_room(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Orders (key, first and end number, shard) that deal the documents of each key to few shards."""
+    room, orders = list(room), []
+    for key, size in sizes.items():
+        done = 0
+        while done < size:
+            shard = max(range(len(room)), key=room.__getitem__)
+            n = min(size - done, room[shard])
+            orders.append((key, done, done + n, shard))
+            room[shard] -= n
+            done += n
+    return orders
+
+
+def _group_homes(state: DataFrame, room: list[int]) -> tuple[DataFrame, list[int], list[int]]:
+    """``link`` and ``home`` of each group of two or more, the room left and the sizes of groups to cut."""
+    spark, shards = state.sparkSession, len(room)
     votes = state.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-    strongest = F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("best")
-    # Kept apart so that the join reads plain shuffles, whose hot groups Spark splits.
-    best = checkpointed(votes.groupBy("link").agg(strongest, F.sum("n").alias("members")).where("members > 1"))
-    # -1: free to go anywhere; -2: linked and at home
-    wish = F.when(F.col("best").isNull(), -1).when(F.col("best") == F.col("shard"), -2).otherwise(F.col("best"))
-    wishes = checkpointed(state.join(best, "link", "left").withColumn("wish", wish).drop("best", "members"))
-
-    wanted, free = np.zeros((shards, shards), np.int64), np.zeros(shards, np.int64)
-    for shard, to, n in wishes.where("wish >= -1").groupBy("shard", "wish").count().collect():
-        if to < 0:
-            free[shard] = n
-        else:
-            wanted[shard, to] = n
-    moves, back = allowed_moves(wanted, free)
-    if not moves.any():
-        return state, 0
-    # Which numbers among the documents of a shard with one wish go where.
-    orders = [(a, b, 0, int(moves[a, b]), b) for a, b in np.argwhere(moves).tolist()]
-    for a in range(shards):
-        ends = np.cumsum(back[a]).tolist()
-        orders += [(a, -1, end - int(n), end, b) for b, (end, n) in enumerate(zip(ends, back[a], strict=True)) if n]
-    plan = state.sparkSession.createDataFrame(orders, "shard int, wish int, low bigint, high bigint, to int")
-    ranked = numbered(wishes, ["shard", "wish"], ["link", "doc_id", "text_crc32", "size"], "rank")
-    same = [ranked[c] == plan[c] for c in ("shard", "wish")]
-    chosen = same[0] & same[1] & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high"))
-    moved = ranked.join(F.broadcast(plan), chosen, "left").select(
-        "doc_id", "size", "text_crc32", "link", F.coalesce("to", ranked["shard"]).alias("shard")
+    strongest = F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("wish")
+    groups = checkpointed(votes.groupBy("link").agg(strongest, F.sum("n").alias("members")).where("members > 1"))
+    alike = [tuple(r) for r in groups.groupBy("members", "wish").count().collect()]
+    # Where preferences leave a group without room, the tightest packing may have some.
+    orders, room, cut = min((place_groups(alike, room, stay) for stay in (True, False)), key=lambda p: len(p[2]))
+
+    # Numbers are only needed where groups alike have different homes.
+    homes = Counter(order[:2] for order in orders)
+    schema = "members bigint, wish int, low bigint, high bigint, home int"
+    together = spark.createDataFrame([o for o in orders if homes[o[:2]] == 1], schema)
+    apart = spark.createDataFrame([o for o in orders if homes[o[:2]] > 1], schema)
+    keys = ["members", "wish"]
+    ranked = numbered(groups.join(F.broadcast(apart.select(keys).distinct()), keys), keys, ["link"], "rank")
+    found = groups.join(F.broadcast(together), keys).select("link", "home").unionByName(
+        ranked.join(F.broadcast(apart), keys).where("rank >= low and rank < high").select("link", "home")
     )
-    return checkpointed(moved), int(moves.sum())
+    return checkpointed(found), room, cut
 
 
 def balanced_shards(
@@ -94,15 +103,17 @@ def balanced_shards(
     id_column: str = "doc_id",
     text_column: str = "text",
     link: Column | None = None,
-    rounds: int = 6,
 ) -> DataFrame:
     """Places documents so that shards differ by one document at most and few links are cut.
 
     Documents with the same ``link`` belong together; by default those with
-    equal texts.  They start evenly spread.  In each round they move towards the
-    shard with most of their group, as far as others leave or documents without
-    links can make room, so a group larger than a shard fills it and the rest
-    stays where it is.  Stops early once nothing moves.
+    equal texts.  They start evenly spread.  Each group then takes the label of
+    the shard with most of its members or, if that is full, of another with room
+    for the whole group; larger groups choose first.  Groups larger than a shard
+    come after those and fill what is left, together with documents without
+    links.  A group that fits a shard is cut only if all shards have less room
+    than it needs, which can't happen while documents without links and larger
+    groups have as many rows as all shards times its size.
 
     Returns ``doc_id``, ``size`` (bytes of the text and one), ``text_crc32``,
     ``shard`` and ``slot``, gapless from 0 in each shard.  Null texts count as
@@ -116,11 +127,23 @@ def balanced_shards(
         F.crc32(data).alias("text_crc32"),
         (F.unhex(F.md5(data)) if link is None else link).alias("link"),
     )
-    rows = numbered(checkpointed(rows), [], ["link", "doc_id", "text_crc32", "size"], "number")
+    order = ["link", "doc_id", "text_crc32", "size"]
+    rows = numbered(checkpointed(rows), [], order, "number")
     state = checkpointed(rows.withColumn("shard", F.pmod("number", F.lit(shards)).cast("int")).drop("number"))
-    for _ in range(rounds):
-        state, moved = _propagate(state, shards)
-        if not moved:
-            break
-    placed = numbered(state, ["shard"], ["link", "doc_id", "text_crc32", "size"], "slot")
+    total = state.count()
+    homes, room, cut = _group_homes(state, [len(range(shard, total, shards)) for shard in range(shards)])
+
+    # Kept apart so that the join reads plain shuffles, whose hot groups Spark splits.
+    settled = checkpointed(
+        state.drop("shard").join(homes, "link", "left").withColumn("home", F.coalesce("home", F.lit(-1)))
+    )
+    sizes = {-2 - n: size for n, size in enumerate(cut)}
+    orders = fill_room(sizes | {-1: sum(room) - sum(cut)}, room)
+    plan = docs.sparkSession.createDataFrame(orders, "home int, low bigint, high bigint, shard int")
+    loose = numbered(settled.where("home < 0"), ["home"], order, "rank").join(F.broadcast(plan), "home")
+    columns = [*order, "shard"]
+    state = settled.where("home >= 0").withColumnRenamed("home", "shard").select(columns).unionByName(
+        loose.where("rank >= low and rank < high").select(columns)
+    )
+    placed = numbered(checkpointed(state), ["shard"], order, "slot")
     return placed.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint").alias("slot"))

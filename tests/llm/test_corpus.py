@@ -134,6 +134,15 @@ def test_shards_are_even_and_keep_equal_texts_together(docs):
     assert (placed.groupby(["text_crc32", "size"]).shard.nunique() == 1).all()
 
 
+def test_groups_that_fit_a_shard_stay_whole_beside_a_larger_one(spark):
+    made = ["copied"] * 400 + [f"pair {n // 2}" for n in range(240)] + [f"alone {n}" for n in range(560)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    placed = sharding.balanced_shards(docs, 8).toPandas()
+    assert (placed.groupby("shard").size() == 150).all() and sorted(placed.doc_id) == list(range(1200))
+    found = placed.groupby(placed.doc_id.map(made.__getitem__)).shard.nunique()
+    assert found["copied"] > 1 and (found.drop("copied") == 1).all()
+
+
 def test_word_frequencies_score_as_counted_by_hand(docs, rows):
     import zlib
     from collections import Counter
