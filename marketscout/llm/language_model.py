@@ -1,35 +1,44 @@
-"""Scoring texts with a log-bilinear language model over word classes.
+"""Scoring texts with log-bilinear language models over words and word classes.
 
 A word's probability is that of its class, given the classes of the two words
-before it, times its share of the class.  The most frequent words are classes
-of their own; the others go by their ending.  Class probabilities come from a
-log-bilinear network fitted in numpy by noise-contrastive estimation to the
-class trigrams of all training texts; matrix products over all contexts
-normalise them.  Shares come from counts of every training word.
+before it, times its share of the class.  Frequent words are classes of their
+own, the others go by their ending; the number of classes grows with the
+training texts.  Two log-bilinear networks, fitted in numpy by noise-contrastive
+estimation to all class pairs of the training texts, predict a class from the
+word before it and from the one before that.  Their mixture needs a sum over
+classes for each single class only, so it is normalised exactly.  Shares come
+from counts of every training word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscout.llm.text import FOLD, checkpointed, learns, utf8
 
-CLASSES = 64
-#: Classes of one frequent word each; class 0 is the end of a text, the last one the rare endings.
-OWN_CLASSES = 20
+#: Classes that even the smallest corpus gets.
+FEWEST_CLASSES = 64
 #: Words whose counts every task holds at most.  Rarer ones get theirs by a join.
 FREQUENT_WORDS = 200_000
 #: Different words a task counts before it passes them on.
 COUNTED_AT_ONCE = 300_000
 END = b""
+#: Keeps logarithms finite where a probability rounds to zero.
+TINY = 1e-30
+
+
+def class_count(tokens: int) -> int:
+    """Classes for so many training words: their pairs grow more slowly than the words that teach them."""
+    return max(FEWEST_CLASSES, round(2 * tokens ** (1 / 3)))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ class Vocabulary:
     class_sizes: np.ndarray
 
     def class_of(self, word: bytes) -> int:
-        return self.own.get(word) or self.endings.get(word[-2:], CLASSES - 1)
+        return self.own.get(word) or self.endings.get(word[-2:], len(self.class_sizes) - 1)
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -81,23 +90,25 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     )
     words = [w.encode() for w in frequent["word"]]
     common = frequent.assign(word=words).query("word != @END").sort_values(["c", "word"], ascending=[False, True])
-    own = {w: n for n, w in enumerate(common["word"].head(OWN_CLASSES), 1)}
+    # Class 0 is the end of a text, the last one the rare endings.
+    classes = class_count(int(tokens))
+    named = classes // 4
+    own = {w: n for n, w in enumerate(common["word"].head(classes - 2 - named), 1)}
 
     # At most 65,793 endings of up to two bytes.
     ending = F.substring(F.col("word").cast("binary"), -2, 2)
     rest = counts.where((F.col("word") != "") & ~F.col("word").isin([w.decode() for w in own]))
     by_ending = rest.groupBy(ending.alias("e")).agg(F.sum("c").alias("n"), F.count("c").alias("v")).toPandas()
     by_ending = by_ending.assign(e=by_ending["e"].map(bytes)).sort_values(["n", "e"], ascending=[False, True])
-    named = CLASSES - 2 - OWN_CLASSES
-    endings = {e: OWN_CLASSES + 1 + n for n, e in enumerate(by_ending["e"].head(named))}
+    endings = {e: classes - 1 - named + n for n, e in enumerate(by_ending["e"].head(named))}
 
-    sizes = np.full(CLASSES, 0.5)
+    sizes = np.full(classes, 0.5)
     known = dict(zip(words, frequent["c"], strict=True))
     sizes[0] += known.get(END, 0)
     for word, n in own.items():
         sizes[n] += known[word]
     for e, n, v in by_ending.itertuples(index=False):
-        sizes[endings.get(e, CLASSES - 1)] += n + 0.5 * v
+        sizes[endings.get(e, classes - 1)] += n + 0.5 * v
     return Vocabulary(
         int(tokens), int(types), {w: n for n, w in enumerate(words)},
         frequent["c"].to_numpy(dtype=np.float64), own, endings, np.log10(sizes),
@@ -105,7 +116,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as bytes of word classes, with the sum of log10(c + 0.5) over its frequent words.
+    """Each text as 16-bit numbers of word classes, with the sum of log10(c + 0.5) over its frequent words.
 
     ``rare`` has the words whose counts are still to be looked up, ``known``
     the number of the others.
@@ -115,7 +126,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = shared.value
         at, logs = v.frequent, np.append(np.log10(v.counts + 0.5), 0.0)
-        classes = np.array([v.class_of(w) if w else 0 for w in at] + [0], dtype=np.uint8)
+        classes = np.array([v.class_of(w) if w else 0 for w in at] + [0], dtype=np.uint16)
         end = at.get(END)
         for batch in batches:
             rows = []
@@ -127,7 +138,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 sequence[missing] = [v.class_of(w) for w in rare]
                 known = len(words) - len(rare) + (end is not None)
                 total = logs[found].sum() + (np.log10(0.5) if end is None else logs[end])
-                rows.append((len(words) + 1, known, total, sequence.tobytes() + b"\0", b" ".join(rare)))
+                rows.append((len(words) + 1, known, total, sequence.tobytes() + b"\0\0", b" ".join(rare)))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             names = ("n_tokens", "known", "logs", "classes", "rare")
             yield batch[["row", "doc_id", "held_out"]].assign(**dict(zip(names, map(list, columns), strict=True)))
@@ -140,69 +151,84 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _cells(sequences: pd.Series) -> np.ndarray:
-    """Number of the class trigram that ends at each token, texts one after the other."""
-    cells = []
-    for sequence in sequences:
-        padded = np.frombuffer(b"\0\0" + sequence, dtype=np.uint8).astype(np.int64)
-        cells.append((padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + padded[2:])
-    return np.concatenate(cells) if cells else np.empty(0, np.int64)
+def _cells(sequences: Iterable[bytes], classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the number of its class pair with the word before it, and with the one before that."""
+    padded = np.frombuffer(b"".join(b"\0" * 4 + s for s in sequences), dtype=np.uint16).astype(np.int64)
+    # The two zeros in front of each text are no tokens.
+    starts = np.cumsum([0] + [len(s) // 2 + 2 for s in sequences])[:-1]
+    tokens = np.ones(len(padded), dtype=bool)
+    tokens[starts] = tokens[starts + 1] = False
+    at = np.flatnonzero(tokens)
+    return padded[at - 1] * classes + padded[at], padded[at - 2] * classes + padded[at]
 
 
-def class_trigrams(encoded: DataFrame) -> np.ndarray:
-    """How often each class follows each two others; 64 cubed numbers whatever the corpus."""
+def class_pairs(encoded: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other one directly, and with one word between."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**3, dtype=np.int64)
+        total = np.zeros((2, classes**2), dtype=np.int64)
         for batch in batches:
-            total += np.bincount(_cells(batch["classes"]), minlength=CLASSES**3)
+            for counts, cells in zip(total, _cells(batch["classes"], classes), strict=True):
+                counts += np.bincount(cells, minlength=classes**2)
         cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+        yield pd.DataFrame({"cell": cells, "n": total.ravel()[cells]})
 
     cells = encoded.select("classes").mapInPandas(count, "cell bigint, n bigint")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES**3)
+    counts = np.zeros(2 * classes**2, dtype=np.float32)
     counts[cells["cell"].to_numpy(dtype=np.int64)] = cells["n"]
-    return counts.reshape(CLASSES**2, CLASSES)
+    return counts.reshape(2, classes, classes)
 
 
 def fit_log_bilinear(
-    trigrams: np.ndarray, size: int = 16, noise: int = 10, steps: int = 300, rate: float = 0.05
+    pairs: np.ndarray, size: int = 32, noise: int = 10, steps: int = 300, rate: float = 0.05
 ) -> np.ndarray:
-    """log10 probabilities of each class after each pair of classes.
+    """Probabilities of each class (columns) after each class (rows), from counts of pairs.
 
-    The score of a class is the product of its vector with a sum of two context
-    vectors, plus a bias.  Noise-contrastive estimation teaches the scores to
-    tell each trigram from ``noise`` draws of the class frequencies.  As there
-    are few contexts the expected gradient over all of them replaces samples.
+    The score of a class is the product of its vector with that of the context,
+    plus a bias.  Noise-contrastive estimation teaches the scores to tell each
+    pair from ``noise`` draws of the class frequencies.  The expected gradient
+    over all pairs replaces samples.
     """
-    total = trigrams.sum()
+    classes, total = len(pairs), pairs.sum(dtype=np.float64)
     if not total:
-        return np.full(trigrams.shape, -np.log10(CLASSES))
+        return np.full(pairs.shape, 1 / classes, dtype=np.float32)
     random = np.random.default_rng(3)
-    data, contexts = trigrams / total, trigrams.sum(axis=1, keepdims=True) / total
-    share = (trigrams.sum(axis=0) + 0.5) / (total + 0.5 * CLASSES)
-    weights = [random.normal(0, 0.1, (CLASSES, size)) for _ in range(3)] + [np.log(share)]
+    data = (pairs / total).astype(np.float32)
+    contexts = data.sum(axis=1, keepdims=True)
+    share = ((pairs.sum(axis=0, dtype=np.float64) + 0.5) / (total + 0.5 * classes)).astype(np.float32)
+    weights = [random.normal(0, 0.1, (classes, size)).astype(np.float32) for _ in range(2)] + [np.log(share)]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-
-    def scores() -> tuple[np.ndarray, np.ndarray]:
-        far, near, target, bias = weights
-        context = (far[:, None, :] + near[None, :, :]).reshape(-1, size)
-        return context, context @ target.T + bias
-
+    drawn, level = contexts * (noise * share), np.log(noise * share)
     for step in range(1, steps + 1):
-        context, score = scores()
-        real = 1 / (1 + np.exp(np.log(noise * share) - score))
-        slope = data * (1 - real) - contexts * noise * share * real
-        back = (slope @ weights[2]).reshape(CLASSES, CLASSES, size)
-        slopes = (back.sum(axis=1), back.sum(axis=0), slope.T @ context, slope.sum(axis=0))
+        context, target, bias = weights
+        real = 1 / (1 + np.exp(np.minimum(level - bias - context @ target.T, 80)))
+        slope = data - (data + drawn) * real
+        slopes = (slope @ target, slope.T @ context, slope.sum(axis=0))
         for weight, (mean, square), g in zip(weights, moments, slopes, strict=True):
             mean += 0.1 * (g - mean)
             square += 0.001 * (g * g - square)
             weight += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    score = scores()[1]
-    score -= score.max(axis=1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
+    score = weights[0] @ weights[1].T + weights[2]
+    score = np.exp(score - score.max(axis=1, keepdims=True))
+    return score / score.sum(axis=1, keepdims=True)
+
+
+def _best_mixture(encoded: DataFrame, models: Broadcast) -> float:
+    """The part of the nearer word's model that makes the training texts most probable."""
+    parts = np.linspace(0.05, 0.95, 10)
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near, far = models.value
+        sums = np.zeros(len(parts))
+        for batch in batches:
+            one, two = _cells(batch["classes"], len(near))
+            one, two = near.ravel()[one], far.ravel()[two]
+            sums += [np.log(part * one + (1 - part) * two + TINY).sum(dtype=np.float64) for part in parts]
+        yield pd.DataFrame({"part": parts, "logs": sums})
+
+    sums = encoded.select("classes").mapInPandas(total, "part double, logs double").groupBy("part").agg(F.sum("logs"))
+    return max((tuple(r)[::-1] for r in sums.collect()), default=(0, 0.5))[1]
 
 
 def language_scores(
@@ -225,12 +251,20 @@ def language_scores(
     counts = checkpointed(word_counts(texts.where(~F.col("held_out"))))
     vocabulary = build_vocabulary(counts)
     encoded = checkpointed(_encoded(texts, vocabulary))
-    model = fit_log_bilinear(class_trigrams(encoded.where(~F.col("held_out"))))
-    table = (model - vocabulary.class_sizes).ravel().astype(np.float32)
+    training, classes = encoded.where(~F.col("held_out")), len(vocabulary.class_sizes)
+    context = docs.sparkSession.sparkContext
+    models = context.broadcast([fit_log_bilinear(pairs) for pairs in class_pairs(training, classes)])
+    part, sizes = _best_mixture(training, models), vocabulary.class_sizes
 
     @F.pandas_udf("double")
     def class_score(sequences: pd.Series) -> pd.Series:
-        return pd.Series([float(table[_cells([s])].sum(dtype=np.float64)) for s in sequences], dtype="float64")
+        near, far = (m.ravel() for m in models.value)
+        scores = []
+        for sequence in sequences:
+            one, two = _cells([sequence], classes)
+            logs = np.log10(part * near[one] + (1 - part) * far[two] + TINY) - sizes[one % classes]
+            scores.append(float(logs.sum(dtype=np.float64)))
+        return pd.Series(scores, dtype="float64")
 
     rare = encoded.where(F.length("rare") > 0).select(
         "row", F.explode(F.split(F.col("rare").cast("string"), " ")).alias("word")

@@ -158,10 +158,21 @@ def test_word_frequencies_score_as_counted_by_hand(docs, rows):
 
 
 def test_class_probabilities_add_up_and_follow_the_data():
-    trigrams = np.ones((language_model.CLASSES**2, language_model.CLASSES))
-    trigrams[:, 5] = 400
-    model = language_model.fit_log_bilinear(trigrams)
-    assert np.allclose((10**model).sum(axis=1), 1) and (model.argmax(axis=1) == 5).all()
+    pairs = np.ones((64, 64))
+    pairs[:, 5] = 400
+    model = language_model.fit_log_bilinear(pairs)
+    assert np.allclose(model.sum(axis=1), 1) and (model.argmax(axis=1) == 5).all()
+
+
+def test_model_learns_which_word_follows_which(spark):
+    draw = random.Random(4)
+    couples = [(f"a{n}xx", f"b{n}xx") for n in range(20)]
+    made = [" ".join(w for c in draw.choices(couples, k=50) for w in c) for _ in range(200)]
+    tried = [f"{a} {couples[(n + turn) % 20][1]}" for turn in (0, 1) for n, (a, _) in enumerate(couples)]
+    docs = spark.createDataFrame(list(enumerate(made + tried)), "doc_id bigint, text string")
+    found = {r.doc_id: r.score - r.base_score for r in language_model.language_scores(docs).collect()}
+    assert all(found[200 + n] > found[220 + n] + 0.5 for n in range(20))
+    assert language_model.class_count(10**9) > 5 * language_model.class_count(10**6)
 
 
 def test_rules_reject_repetition_and_keep_prose(docs):
