@@ -95,19 +95,23 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return pairs.unionByName(through).distinct()
 
 
-def _components(docs: DataFrame, id_column: str, text_column: str, width: int, distance: int) -> DataFrame:
-    """``doc_id``, ``version`` (a hash that tells rows with one id apart), ``f`` and ``component_id``."""
-    text = F.col(text_column)
-    rows = checkpointed(
-        docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("version"), simhash(text, width).alias("f"))
-    )
-    prints = checkpointed(rows.groupBy("f").agg(F.min("doc_id").alias("first_id")))
+def _components(
+    docs: DataFrame, row: Column, id_column: str, text_column: str, width: int, distance: int
+) -> DataFrame:
+    """``doc_id``, ``row``, ``f``, ``component_id`` and ``first_row``, that of the group's smallest id."""
+    rows = checkpointed(docs.select(
+        F.col(id_column).alias("doc_id"), row.alias("row"), simhash(F.col(text_column), width).alias("f")
+    ))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    prints = checkpointed(rows.groupBy("f").agg(F.min(order).alias("first")))
     roots = connected_components(similar_fingerprints(prints.select("f"), distance))
     groups = prints.join(roots.withColumnRenamed("node", "f"), "f", "left").select(
-        "f", "first_id", F.coalesce("root", "f").alias("root")
+        "f", "first", F.coalesce("root", "f").alias("root")
+    )
+    least = groups.groupBy("root").agg(F.min("first").alias("least"))
+    named = groups.join(least, "root").select(
+        "f", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("first_row")
     )
-    least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(least, "root").select("f", "component_id")
     return rows.join(named, "f")
 
 
@@ -126,19 +130,19 @@ def near_duplicates(
     Texts without words have fingerprint zero and are linked like any other;
     rows with a null id take part and get the component of their fingerprint.
     """
-    return _components(docs, id_column, text_column, width, distance).select(
+    return _components(docs, F.monotonically_increasing_id(), id_column, text_column, width, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those whose group has one with a smaller ``doc_id``.
+    """One document of each group: that with the smallest ``doc_id``, the first of rows that share it.
 
-    Of rows that share an id, each goes or stays by its own text; rows without
-    an id stay.
+    A row without an id stays only if its whole group has none.
     """
-    version = unused_name(docs, "version")
-    groups = _components(docs, "doc_id", "text", width, distance)
-    copies = groups.where("doc_id != component_id").select("doc_id", F.col("version").alias(version)).distinct()
-    keyed = docs.withColumn(version, F.xxhash64("text"))
-    return keyed.join(copies, ["doc_id", version], "left_anti").select(*docs.columns)
+    row = unused_name(docs, "row")
+    # Kept, so that each row has the same number when it is looked up again.
+    keyed = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = _components(keyed, F.col(row), "doc_id", "text", width, distance)
+    copies = groups.where("row != first_row").select(F.col("row").alias(row))
+    return keyed.join(copies, row, "left_anti").select(*docs.columns)

@@ -83,7 +83,9 @@ def test_one_document_of_each_near_group_stays(spark):
     docs = spark.createDataFrame(made, "doc_id bigint, text string, version string")
     stay = simhash.drop_near_duplicates(docs)
     assert stay.columns == docs.columns
-    assert sorted(map(tuple, stay.collect()), key=str) == sorted((made[i] for i in (0, 2, 3, 4)), key=str)
+    assert sorted(map(tuple, stay.collect()), key=str) == sorted((made[i] for i in (0, 2, 3)), key=str)
+    again = spark.createDataFrame([(1, long), (1, long), (1, long + " end"), (None, "other words " * 9), (None, "other words " * 9)], "doc_id bigint, text string")
+    assert sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(again).collect()) == [0, 1]
 
 
 def test_tokens_equal_the_tokenizers_library(docs, rows):
