@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscout.llm.bpe import encode_bytes
-from marketscout.llm.text import checkpointed, utf8
+from marketscout.llm.text import checkpointed, unused_name, utf8
 
 #: Pieces that one task packs; bounds its memory whatever the size of the corpus.
 PIECES_PER_TASK = 100_000
@@ -81,7 +81,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets, used
 
 
-def _packed(pieces: DataFrame, parts: int, attempt: int, capacity: int) -> DataFrame:
+def _packed(pieces: DataFrame, row: str, parts: int, attempt: int, capacity: int) -> DataFrame:
     """Deals the pieces to ``parts`` tasks and packs each; ``n_bins`` and ``bound`` repeat on its rows."""
     names = [c for c in pieces.columns if c not in ("part", "sequence_id", "offset", "n_bins", "bound")]
 
@@ -93,7 +93,7 @@ def _packed(pieces: DataFrame, parts: int, attempt: int, capacity: int) -> DataF
         rows["offset"], rows["n_bins"], rows["bound"] = offsets, used, fewest_bins(lengths, capacity)
         return rows
 
-    dealt = F.pmod(F.xxhash64(F.lit(attempt), "doc_id", "piece", "ids_crc32"), F.lit(parts))
+    dealt = F.pmod(F.xxhash64(F.lit(attempt), "doc_id", "piece", "ids_crc32", row), F.lit(parts))
     rows = pieces.select(*names, (dealt + attempt * (1 << 24)).alias("part"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     schema += ", sequence_id bigint, offset bigint, n_bins bigint, bound bigint"
@@ -113,11 +113,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, attempts: int = 3) -> D
     themselves and pack again, as long as that saves a bin, at most
     ``attempts`` times.
     """
-    pieces = checkpointed(pieces)
+    # Rows alike in everything else are still dealt to different tasks.
+    row = unused_name(pieces, "row")
+    pieces = checkpointed(pieces.withColumn(row, F.monotonically_increasing_id()))
     done, packed = [], None
     for attempt in range(attempts):
         parts = max(1, ceil(pieces.count() / PIECES_PER_TASK))
-        again = checkpointed(_packed(pieces, parts, attempt, capacity))
+        again = checkpointed(_packed(pieces, row, parts, attempt, capacity))
         if packed is not None and _bins(again) >= _bins(packed):
             break
         done.append(again.where("n_bins = bound"))
@@ -126,7 +128,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, attempts: int = 3) -> D
             break
     for part in done:
         packed = packed.unionByName(part)
-    return packed.drop("part", "n_bins", "bound")
+    return packed.drop("part", "n_bins", "bound", row)
 
 
 def pack_documents(

@@ -121,6 +121,13 @@ def test_packing_is_gapless_and_near_its_bound(docs):
     assert (placed.start == placed.piece * 256).all()
 
 
+def test_equal_rows_are_packed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 20)
+    pieces = spark.range(200).selectExpr("1L doc_id", "0 piece", "7L length", "5L ids_crc32")
+    placed = packing.pack_pieces(pieces, 70).toPandas()
+    assert len(placed) == 200 and (placed.sequence_id // 2**32).nunique() > 1
+
+
 def test_bounds_never_exceed_a_packing():
     draw = np.random.default_rng(2)
     for _ in range(200):
