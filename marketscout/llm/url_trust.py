@@ -53,7 +53,8 @@ def spread_trust(
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked`` weights.  Repeats until
     no score changes by more than ``tolerance`` times the largest seed, which
-    damping guarantees.
+    damping guarantees.  ``own_distrust`` is the part of ``distrust`` that the
+    host's own seed gives.
     """
     out = links.groupBy("a").agg(F.sum("n").alias("total"))
     into = links.groupBy("b").agg(F.sum("n").alias("total"))
@@ -84,16 +85,17 @@ def spread_trust(
             ),
         ))
         change *= damping
-    return scores.select("host", "trust", "distrust")
+    return scores.select("host", "trust", "distrust", (F.col("blocked") * (1 - damping)).alias("own_distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", margin: float = 1.0) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for each row of ``url`` and ``html``.
 
-    Pages without a rule go by their host.  Hosts seed trust or distrust when
-    rules allow or block most of their pages; links pass it on.  A host is
-    blocked if its distrust exceeds ``margin`` times its trust, so hosts that
-    nothing speaks against are allowed.  Null urls and those without ``://``
+    Pages without a rule go by their host.  Hosts seed trust and distrust
+    with the shares of their pages that rules allow and block; links pass it on.
+    A host is blocked if its distrust exceeds ``margin`` times its trust, so
+    hosts that nothing speaks against are allowed.  Blocked pages speak against
+    the other pages of their own host only if they are most of it.  Null urls and those without ``://``
     have empty host and path and are allowed.
     """
     judged = pages.select(
@@ -102,13 +104,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     rule, outcome = matching_rule(F.col("host"), F.col("path"), rules)
     judged = judged.withColumn("rule", rule).withColumn("ruled", outcome)
     part = {v: F.avg(F.when(F.col("ruled") == v, 1.0).otherwise(0.0)) for v in ("allow", "block")}
-    seeds = judged.where("host != ''").groupBy("host").agg(part["allow"].alias("a"), part["block"].alias("b")).select(
-        "host",
-        F.when(F.col("a") > 0.5, F.col("a")).otherwise(0.0).alias("trusted"),
-        F.when(F.col("b") > 0.5, F.col("b")).otherwise(0.0).alias("blocked"),
-    )
+    seeds = judged.where("host != ''").groupBy("host").agg(part["allow"].alias("trusted"), part["block"].alias("blocked"))
+    seeds = checkpointed(seeds)
     scores = spread_trust(seeds, checkpointed(host_links(judged)))
-    blocked = scores.where(F.col("distrust") > margin * F.col("trust")).select("host", F.lit("block").alias("spread"))
+    few = seeds.where("blocked <= 0.5").select("host", F.lit(True).alias("few"))
+    against = F.col("distrust") - F.when(F.col("few"), F.col("own_distrust")).otherwise(0.0)
+    blocked = scores.join(few, "host", "left").where(against > margin * F.col("trust")).select("host", F.lit("block").alias("spread"))
     return judged.drop("html").join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", "spread", F.lit("allow")).alias("verdict")
     )

@@ -228,6 +228,14 @@ def test_urls_by_rule_then_by_links(spark):
     }
 
 
+def test_few_blocked_pages_count_against_hosts_that_link_there(spark):
+    pages = [(n, f"http://mixed.test/{'x' if n < 2 else 'y'}/", None) for n in range(5)]
+    pages.append((5, "http://linker.test/", '<a href="http://mixed.test/x/">'))
+    pages = spark.createDataFrame(pages, "page_id int, url string, html string")
+    found = {r.page_id: r.verdict for r in url_trust.judge_urls(pages, [("mixed.test/x/", "block")]).collect()}
+    assert found == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "block"}
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
