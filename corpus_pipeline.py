@@ -7,6 +7,8 @@ tokens in the training sequences.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscout.llm.bpe import default_vocabulary
@@ -15,7 +17,7 @@ from marketscout.llm.outliers import keep_usual_documents
 from marketscout.llm.packing import pack_documents
 from marketscout.llm.rule_ensemble import keep_good_documents
 from marketscout.llm.simhash import drop_near_duplicates
-from marketscout.llm.text import checkpointed
+from marketscout.llm.text import checkpoint_folder
 from marketscout.sources.tables import read_table
 
 
@@ -54,8 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the table ``documents``; each one's result is kept in the checkpoint folder."""
+    """All stages over the table ``documents``; each reads the Parquet files that the one before wrote."""
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, folder))
+        written = f"{checkpoint_folder(spark)}/stage-{uuid4().hex}"
+        stage(spark, docs, folder).write.parquet(written)
+        docs = spark.read.parquet(written)
     return docs

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,17 +49,24 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the folder ``spark.checkpoint.dir`` names.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This session's folder below the one that ``spark.checkpoint.dir`` names.
 
-    A lost executor then costs no more than the steps after it.  Only a session
-    that names no such folder, as in local trials, gets a temporary one.
+    Only a session that names none, as in local trials, gets a temporary one.
     """
-    spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(
             spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-")
         )
+    return spark.sparkContext.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder.
+
+    A lost executor then costs no more than the steps after it.
+    """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketscout.llm import exact_dedup, language_model, line_dedup, outliers, packing, rule_ensemble, sharding, simhash, text, url_trust
 from marketscout.llm.bpe import default_vocabulary, ids_and_text, token_ids
 
@@ -236,6 +237,13 @@ def test_few_blocked_pages_count_against_hosts_that_link_there(spark):
     assert found == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "block"}
 
 
+def test_stages_read_what_the_one_before_wrote(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda spark, folder, name: spark.range(5))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("half", lambda spark, docs, folder: docs.where("id > 2"))])
+    result = corpus_pipeline.run(spark, "")
+    assert result.count() == 2 and all(f.endswith(".parquet") for f in result.inputFiles()) and result.inputFiles()
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
