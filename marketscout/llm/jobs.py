@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscout.llm import exact_dedup, language_model, line_dedup, outliers, packing, rule_ensemble, sharding, simhash, url_trust
+from marketscout.llm import (
+    exact_dedup,
+    language_model,
+    line_dedup,
+    outliers,
+    packing,
+    rule_ensemble,
+    sharding,
+    simhash,
+    url_trust,
+    wrappers,
+)
 from marketscout.llm.bpe import default_vocabulary, token_digests, token_ids
 from marketscout.sources.tables import read_table
 
@@ -74,3 +85,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ by four bits at most."""
     return simhash.near_duplicates(documents(spark, folder), width=4, distance=4)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, and its length."""
+    return wrappers.main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
