@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketscout.llm.components import connected_components
 from marketscout.llm.text import FOLD, checkpointed, unused_name, utf8
 
-#: Fingerprints in a bucket beyond which its pairs aren't compared one by one.
+#: Fingerprints in a bucket beyond which they aren't all compared with each other.
 DENSE_BUCKET = 128
 
 
@@ -48,16 +48,32 @@ def _flipped(value: Column, bits: int, most: int) -> Column:
     return F.transform(F.lit(np.array(signed, dtype="int64")), lambda mask: value.bitwiseXOR(mask))
 
 
+def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """Links between fingerprints within ``distance`` bits: one fewer than members for each linked group."""
+    near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= distance
+    unseen, links = np.ones(len(prints), bool), []
+    for first in range(len(prints)):
+        waiting = [first] if unseen[first] else []
+        unseen[first] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(near[at] & unseen)
+            unseen[reached] = False
+            waiting += reached.tolist()
+            links += [(int(prints[at]), int(prints[to])) for to in reached]
+    return links
+
+
 def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """Links ``a``-``b`` that join all fingerprints of column ``f`` within ``distance`` bits.
+    """Links ``a``-``b`` that connect all fingerprints of column ``f`` within ``distance`` bits.
 
     ``f`` holds each fingerprint once.  Two fingerprints at most four bits apart
     differ in two bits at most in one 32-bit half, so the balls of radius one
     around those halves meet.  Each half's ball is a bucket key; what shares a
-    bucket is compared over all 64 bits.
+    bucket is compared over all 64 bits, and gives as many links as connect it.
 
-    Buckets of more than :data:`DENSE_BUCKET` fingerprints would give too many
-    pairs.  Their members are linked through the points halfway instead: two
+    Buckets of more than :data:`DENSE_BUCKET` fingerprints would take too many
+    comparisons.  Their members are linked through the points halfway instead: two
     fingerprints within ``distance`` share a point within half of it of both,
     and any two that share one are that close.  Each joins the smallest
     fingerprint at that point, so the links grow with the members, not pairs.
@@ -79,13 +95,13 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = checkpointed(keys.join(sizes, "bucket"))
     sparse = shared.where(F.col("n") <= DENSE_BUCKET)
-    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = (
-        sparse.select("bucket", F.col("f").alias("a"))
-        .join(sparse.select("bucket", F.col("f").alias("b")), "bucket")
-        .where((F.col("a") < F.col("b")) & (apart <= distance))
-        .select("a", "b")
-    )
+
+    @F.pandas_udf("array<struct<a:bigint,b:bigint>>")
+    def linked(buckets: pd.Series) -> pd.Series:
+        return buckets.map(lambda prints: spanning_links(np.asarray(prints), distance))
+
+    members = sparse.groupBy("bucket").agg(F.collect_list("f").alias("prints"))
+    pairs = members.select(F.explode(linked("prints")).alias("link")).select("link.*")
     dense = shared.where(F.col("n") > DENSE_BUCKET).select("f").distinct()
     points = dense.select("f", F.explode(_flipped(F.col("f"), 64, distance // 2)).alias("point"))
     centres = points.groupBy("point").agg(F.min("f").alias("a"), F.count(F.lit(1)).alias("n"))
