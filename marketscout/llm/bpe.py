@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -29,6 +31,16 @@ REMEMBERED = 200_000
 
 _LATEST = 1 << 62
 
+#: Marks in the list of last tokens: a prefix without one yet, and the start of a word.
+_OPEN, _START = -1, -2
+#: A character that no token has, as those stand for bytes and last bytes.
+_BETWEEN = chr(512)
+
+#: Lower-case letters in UTF-8 that normalisation leaves as they are.
+_LATIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: ASCII characters that are no letters.
+_MARKS = bytes(b for b in range(128) if not chr(b).isalpha())
+
 
 def _byte_symbols() -> dict[str, int]:
     """The visible character that stands for each byte in byte-level vocabularies, with that byte.
@@ -65,10 +77,10 @@ class BytePairEncoder:
         # White space as the pattern's own engine has it, without the separators U+001C to U+001F.
         pattern = split["pattern"]["Regex"].replace(r"^\s", r"^\p{White_Space}")
         self._words = regex.compile(pattern)
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._specials = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
-        self.tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self._special.items()}
+        self.tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         symbols, end = _byte_symbols(), model["end_of_word_suffix"]
 
         def plain(token: str) -> str:
@@ -113,36 +125,46 @@ class BytePairEncoder:
             else:
                 return True
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one piece of the split pattern."""
-        data = word.encode()
-        text = data[:-1].decode("latin-1") + chr(data[-1] + 256)
-        meets, last, begin = self._meets, [-1] * (len(text) + 1), [0] * (len(text) + 1)
+    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of pieces of the split pattern.
+
+        The automaton reads all of them in one pass, with a character between
+        them that no token has.
+        """
+        text = _BETWEEN.join([w[:-1].decode("latin-1") + chr(w[-1] + 256) for w in words])
+        meets, last, begin = self._meets, [_OPEN] * (len(text) + 1), [0] * (len(text) + 1)
+        ends, at = [], 0
+        for word in words:
+            last[at] = _START
+            ends.append(at + len(word))
+            at += len(word) + 1
         for end, (token, size) in self._endings.iter(text):
             end += 1
-            if last[end] < 0:
+            if last[end] == _OPEN:
                 start = end - size
-                if not start or (last[start] >= 0 and meets(last[start], token)):
+                before = last[start]
+                if before == _START or (before != _OPEN and meets(before, token)):
                     last[end], begin[end] = token, start
-        ids, at = [], len(text)
-        while at:
-            ids.append(last[at])
-            at = begin[at]
-        return ids[::-1]
-
-    def encode(self, text: str) -> list[int]:
-        if text.isalpha() and text.isascii():
-            return self.encode_word(text.lower())
-        ids: list[int] = []
+        found = []
+        for at in ends:
+            ids = []
+            while last[at] != _START:
+                ids.append(last[at])
+                at = begin[at]
+            found.append(ids[::-1])
+        return found
+
+    def pieces(self, text: str) -> list[bytes]:
+        """The pieces of the split pattern and special tokens that a text without white space consists of."""
+        found: list[bytes] = []
         for n, part in enumerate(self._specials.split(text)):
             if n % 2:
-                ids.append(self._special[part])
+                found.append(part.encode())
             elif part:
                 # Each character by itself: a capital sigma has one lower-case form here.
                 folded = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for word in self._words.findall(folded):
-                    ids.extend(self.encode_word(word))
-        return ids
+                found += [word.encode() for word in self._words.findall(folded)]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The tokens with a space between them, which is how files without a decoder read."""
@@ -154,28 +176,55 @@ def load_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
-class _Remembered(dict):
-    """What ``make`` gives for each chunk between white space; no token reaches across that.
+class _Remembered:
+    """Encodes chunks between white space, which no token reaches across, and remembers their pieces.
 
-    Full, it becomes the older half, and what is asked for again moves over from there.
+    Words with punctuation are put together from both each time: there are many
+    more of them than of words.  Full, the memory becomes the older half, and
+    what is asked for again moves over from there.
     """
 
-    def __init__(self, make):
-        super().__init__()
-        self._make, self._older = make, {}
-
-    def __missing__(self, chunk: bytes):
-        value = self._older.get(chunk)
-        if value is None:
-            if chunk[-1:] in (b".", b",") and chunk[:-1].isalpha():
-                value = self[chunk[:-1]] + self[chunk[-1:]]
-            else:
-                value = self._make(chunk.decode())
-        if len(self) >= REMEMBERED:
-            self._older = dict(self)
-            self.clear()
-        self[chunk] = value
-        return value
+    def __init__(self, encoder: BytePairEncoder):
+        self._encoder = encoder
+        self._special = {text.encode(): _packed([i]) for text, i in encoder.special.items()}
+        self._recent, self._older = dict(self._special), {}
+
+    def ids(self, chunks: list[bytes]) -> bytes:
+        """The ids of all chunks together, as little-endian unsigned 32-bit numbers."""
+        if len(self._recent) >= REMEMBERED:
+            self._older, self._recent = self._recent, dict(self._special)
+        known, pairs = self._recent, {}
+        words, others = set(), set()
+        for chunk in set(chunks).difference(known):
+            word = chunk.rstrip(_MARKS)
+            # No piece has letters and what follows them, nor does an ASCII character combine with them.
+            if not _LATIN.fullmatch(word):
+                others.add(chunk)
+                continue
+            words.add(word)
+            if len(word) < len(chunk):
+                pairs[chunk] = word, chunk[len(word) :]
+        others.update({marks for _, marks in pairs.values()}.difference(known))
+        pieces = {chunk: self._encoder.pieces(chunk.decode()) for chunk in others if not self._recalls(chunk)}
+        self._learn(words.union(*pieces.values()))
+        for chunk, parts in pieces.items():
+            known[chunk] = b"".join([known[part] for part in parts])
+        whole = {chunk: known[word] + known[marks] for chunk, (word, marks) in pairs.items()}
+        return b"".join([whole[c] if c in whole else known[c] for c in chunks])
+
+    def _recalls(self, chunk: bytes) -> bool:
+        """Whether the chunk is remembered, if need be after moving it over."""
+        if chunk not in self._recent and chunk in self._older:
+            self._recent[chunk] = self._older[chunk]
+        return chunk in self._recent
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        new = [piece for piece in pieces if not self._recalls(piece)]
+        self._recent.update(zip(new, map(_packed, self._encoder.encode_words(new)), strict=True))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _chunks(text: bytes) -> list[bytes]:
@@ -189,9 +238,8 @@ def _chunks(text: bytes) -> list[bytes]:
 
 
 @lru_cache(4)
-def _id_chunks(path: str) -> _Remembered:
-    encode = load_encoder(path).encode
-    return _Remembered(lambda chunk: np.array(encode(chunk), dtype="<u4").tobytes())
+def _remembered(path: str) -> _Remembered:
+    return _Remembered(load_encoder(path))
 
 
 @lru_cache(4)
@@ -207,7 +255,7 @@ def _written_tokens(path: str) -> tuple[np.ndarray, np.ndarray]:
 
 def encode_bytes(path: str, text: bytes) -> bytes:
     """The ids of a whole UTF-8 text as little-endian unsigned 32-bit numbers."""
-    return b"".join(map(_id_chunks(path).__getitem__, _chunks(text)))
+    return _remembered(path).ids(_chunks(text))
 
 
 def written(path: str, ids: np.ndarray) -> tuple[bytes, bytes]:
