@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from marketscout.llm.text import FOLD
 
-#: Chunks of text whose ids a worker remembers in each of two halves.
-REMEMBERED = 200_000
+#: Pieces of text whose ids a worker remembers in each of two halves.
+REMEMBERED = 300_000
 
 _LATEST = 1 << 62
 
-#: Marks in the list of last tokens: a prefix without one yet, and the start of a word.
-_OPEN, _START = -1, -2
+#: Stands for the last token where a word starts.
+_START = (-1, 0)
 #: A character that no token has, as those stand for bytes and last bytes.
 _BETWEEN = chr(512)
 
@@ -105,7 +105,7 @@ class BytePairEncoder:
                 text = plain(token)
                 self._endings.add_word(text, (i, len(text)))
         self._endings.make_automaton()
-        self._meets = lru_cache(2 * REMEMBERED)(self._may_meet)
+        self._meets = lru_cache(400_000)(self._may_meet)
 
     def _may_meet(self, left: int, right: int, until: int = _LATEST) -> bool:
         """Whether no merge joins across the border of two tokens before merge ``until``.
@@ -132,25 +132,25 @@ class BytePairEncoder:
         them that no token has.
         """
         text = _BETWEEN.join([w[:-1].decode("latin-1") + chr(w[-1] + 256) for w in words])
-        meets, last, begin = self._meets, [_OPEN] * (len(text) + 1), [0] * (len(text) + 1)
+        # The last token of each prefix and its length; none yet where it is None.
+        meets, last = self._meets, [None] * (len(text) + 1)
         ends, at = [], 0
         for word in words:
             last[at] = _START
             ends.append(at + len(word))
             at += len(word) + 1
-        for end, (token, size) in self._endings.iter(text):
+        for end, match in self._endings.iter(text):
             end += 1
-            if last[end] == _OPEN:
-                start = end - size
-                before = last[start]
-                if before == _START or (before != _OPEN and meets(before, token)):
-                    last[end], begin[end] = token, start
+            if last[end] is None:
+                before = last[end - match[1]]
+                if before is _START or (before is not None and meets(before[0], match[0])):
+                    last[end] = match
         found = []
         for at in ends:
             ids = []
-            while last[at] != _START:
-                ids.append(last[at])
-                at = begin[at]
+            while (match := last[at]) is not _START:
+                ids.append(match[0])
+                at -= match[1]
             found.append(ids[::-1])
         return found
 
@@ -198,7 +198,7 @@ class _Remembered:
         for chunk in set(chunks).difference(known):
             word = chunk.rstrip(_MARKS)
             # No piece has letters and what follows them, nor does an ASCII character combine with them.
-            if not _LATIN.fullmatch(word):
+            if not (word.isalpha() and word.islower() or _LATIN.fullmatch(word)):
                 others.add(chunk)
                 continue
             words.add(word)
