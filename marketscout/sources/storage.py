@@ -1,23 +1,25 @@
-"""Versioned, atomically published tables on any Hadoop-compatible file system.
-
-A table ``name`` under ``root`` is a set of immutable version folders
-``<root>/<name>/v=<version>``, each complete once Spark's job commit has
-written its ``_SUCCESS`` marker.  A version becomes current by creating an
-empty marker file ``<root>/<name>/_published/<time>_<version>``; readers take
-the newest marker.  Nothing is ever overwritten or deleted, so a reader sees
-either the previous complete version or the new complete one, a stopped
-writer leaves only an unpublished folder behind, and a retried run writes a
-fresh folder next to it.
+"""Tables that are replaced as a whole, at a path that never changes.
+
+A new result is written to ``_new/<name>`` beside the table ``<name>``, where
+readers of the table or its parent folder don't look.  A marker file is added
+when it is complete.  Publishing moves the earlier table to ``_replaced/<name>``
+and the new one to its place, so a plain read of the path finds one complete
+result, and a stopped or failed write changes nothing.
+
+Nothing is deleted here: what lies under ``_replaced`` can be put back, and is
+the owner's to remove.  Folders without the marker are never moved.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-PUBLISHED = "_published"
+NEW, REPLACED, COMPLETE = "_new", "_replaced", "_complete-"
+
+Writer = Callable[[DataFrame, str], None]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,41 +45,58 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
-def table_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, from_ = _fs(spark, source)
+    _, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(from_, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _beside(path: str, folder: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{folder}/{name}"
+
 
+def _is_complete(spark: SparkSession, folder: str, inputs: str = "") -> bool:
+    return any(name.startswith(COMPLETE + inputs) for name in list_names(spark, folder))
 
-def complete_versions(spark: SparkSession, root: str, name: str, fingerprint: str) -> list[str]:
-    """Completed version folders written for ``fingerprint`` (oldest first)."""
-    base = table_dir(root, name)
-    prefix = f"v={fingerprint}-"
-    return [
-        n[2:]
-        for n in list_names(spark, base)
-        if n.startswith(prefix) and exists(spark, f"{base}/{n}/_SUCCESS")
-    ]
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)
 
-def new_version(fingerprint: str) -> str:
-    return f"{fingerprint}-{int(time.time() * 1000):013d}{uuid.uuid4().hex[:6]}"
 
+def write_new(df: DataFrame, path: str, inputs: str = "", write: Writer = write_parquet) -> str:
+    """Writes the next result of the table at ``path``; returns where it waits to be published.
 
-def version_path(root: str, name: str, version: str) -> str:
-    return f"{table_dir(root, name)}/v={version}"
+    ``inputs`` names what the result was made from, for :func:`find_complete`.
+    """
+    folder = f"{_beside(path, NEW)}/{uuid.uuid4().hex}"
+    write(df, folder)
+    touch(df.sparkSession, f"{folder}/{COMPLETE}{inputs}")
+    return folder
 
 
-def publish(spark: SparkSession, root: str, name: str, version: str) -> None:
-    touch(spark, f"{table_dir(root, name)}/{PUBLISHED}/{int(time.time() * 1000):013d}_{version}")
+def find_complete(spark: SparkSession, path: str, inputs: str) -> str | None:
+    """Where a complete result made from ``inputs`` lies, published or not."""
+    waiting = _beside(path, NEW)
+    folders = [path, *(f"{waiting}/{name}" for name in list_names(spark, waiting))]
+    return next((f for f in folders if _is_complete(spark, f, inputs)), None)
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    markers = list_names(spark, f"{table_dir(root, name)}/{PUBLISHED}")
-    return markers[-1].split("_", 1)[1] if markers else None
+def publish(spark: SparkSession, folder: str, path: str) -> None:
+    """Puts a complete result in the table's place; does nothing if it is there."""
+    if folder == path:
+        return
+    if exists(spark, path):
+        if not _is_complete(spark, path):
+            raise FileExistsError(f"{path} holds something else than a table written here")
+        _move(spark, path, f"{_beside(path, REPLACED)}/{uuid.uuid4().hex}")
+    _move(spark, folder, path)
 
 
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The published version of a table; fails when none is published."""
-    version = current_version(spark, root, name)
-    if version is None:
-        raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(version_path(root, name, version))
+def replace_table(df: DataFrame, path: str, write: Writer = write_parquet) -> DataFrame:
+    """Replaces the table at ``path`` by ``df``, which may read the earlier one; returns the new table."""
+    spark = df.sparkSession
+    publish(spark, write_new(df, path, write=write), path)
+    return spark.read.parquet(path)

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketscout.operators.scoring import load_groups
+from marketscout.operators.scoring import custom_group, load_groups
 from marketscout.plans import jobs
 from marketscout.plans.refresh import full_refresh, read_published
 from marketscout.schemas import LISTING_RECORD
@@ -16,8 +16,10 @@ from tests.conftest import data_root
 SCORE_COLUMNS = ["category", "postal_code", "state", "similarity_score", "opportunity_score", "current_supply"]
 
 
-def _raw(spark, folder, root, bad_line=False):
+def _raw(spark, folder, root, bad_line=False, below=None):
     listings = tables.listings(spark, folder)
+    if below is not None:
+        listings = listings.where(F.col("seq") < below)
     cols = [f.name for f in LISTING_RECORD.fields]
     listings.repartitionByRange(3, "seq").sortWithinPartitions("seq").select(*cols).write.json(f"{root}/business")
     if bad_line:
@@ -56,16 +58,23 @@ def test_refresh_matches_in_memory_mart_and_resumes(spark, scratch):
 
     with pytest.raises(Stop):
         full_refresh(spark, business, income, out2, groups, on_stage=stop)
-    assert storage.current_version(spark, f"{out2}", "marts") is None
-    before = storage.list_names(spark, f"{out2}/staging/clean_businesses")
+    assert not os.path.exists(f"{out2}/marts") and os.listdir(f"{out2}/staging") == ["_new"]
+    before = glob.glob(f"{out2}/staging/_new/clean_businesses/*/*.parquet")
+    # The write of a stage cut short: part of its files, without the mark of a complete table.
+    enriched = glob.glob(f"{out2}/staging/_new/enriched/*")[0]
+    os.remove(glob.glob(f"{enriched}/*.parquet")[0])
+    os.remove(glob.glob(f"{enriched}/_complete-*")[0])
     resumed = full_refresh(spark, business, income, out2, groups, resume=True)
     assert _rows(resumed) == expected
-    assert storage.list_names(spark, f"{out2}/staging/clean_businesses") == before
+    assert {os.path.basename(f) for f in before} == {os.path.basename(f) for f in glob.glob(f"{out2}/staging/clean_businesses/*.parquet")}
+    for name in ["enriched", "clean_businesses"]:
+        assert read_published(spark, out2, name).count() == read_published(spark, out, name).count()
 
 
 def test_mart_partitions_are_sorted(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     mart = jobs.opportunity_mart_unclustered(spark, folder)
+    marts.write_category_marts(mart.where("category = 'shopping'"), f"{scratch}/marts")
     marts.write_category_marts(mart, f"{scratch}/marts")
     assert len(glob.glob(f"{scratch}/marts/category=*")) == 5
     back = marts.read_category_marts(spark, f"{scratch}/marts").toPandas()
@@ -84,23 +93,35 @@ def test_refresh_is_strict_and_checks_sources(spark, scratch):
         full_refresh(spark, business, income, f"{scratch}/out", groups)
     # The failed first stage published nothing, and no mart was written.
     for name in ["listing_records", "city_consensus", "clean_businesses"]:
-        assert storage.current_version(spark, f"{scratch}/out/staging", name) is None
+        assert not os.path.exists(f"{scratch}/out/staging/{name}")
     assert not os.path.exists(f"{scratch}/out/marts")
     with pytest.raises(FileNotFoundError):
         full_refresh(spark, business, f"{scratch}/no-income", f"{scratch}/out", groups)
 
 
-def test_rerun_publishes_a_new_version_and_readers_see_one(spark, scratch):
+def test_later_run_replaces_every_table(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
-    business, income = _raw(spark, folder, scratch)
     groups = load_groups(tables.category_groups(spark, folder))
     out = f"{scratch}/out"
-    first = full_refresh(spark, business, income, out, groups).count()
-    v1 = storage.current_version(spark, out, "marts")
-    second = full_refresh(spark, business, income, out, groups).count()
-    v2 = storage.current_version(spark, out, "marts")
-    assert v1 != v2 and first == second
-    # Both versions stay on storage; the published read returns exactly one of them.
-    assert len([n for n in storage.list_names(spark, f"{out}/marts") if n.startswith("v=")]) == 2
-    assert read_published(spark, out, "marts").count() == second
-    assert read_published(spark, out, "clean_businesses").count() == jobs.clean_businesses(spark, folder).count()
+    early, income = _raw(spark, folder, f"{scratch}/early", below=500)
+    full_refresh(spark, early, income, out, groups)
+    business, income = _raw(spark, folder, scratch)
+    with pytest.raises(ValueError, match="match no listing"):
+        full_refresh(spark, business, income, out, [*groups, custom_group(["No such label"])])
+    assert read_published(spark, out, "clean_businesses").count() < 500  # the failed run changed nothing
+    for _ in range(2):
+        full_refresh(spark, business, income, out, groups)
+        assert _rows(spark.read.parquet(f"{out}/marts")) == _rows(jobs.opportunity_mart_unclustered(spark, folder))
+        for name in ["city_consensus", "clean_businesses", "income_features"]:
+            assert spark.read.parquet(f"{out}/staging/{name}").count() == getattr(jobs, name)(spark, folder).count()
+
+
+def test_a_table_is_replaced_but_nothing_else(spark, scratch):
+    path = f"{scratch}/numbers"
+    storage.replace_table(spark.range(5), path)
+    assert storage.replace_table(spark.read.parquet(path).where("id > 1"), path).count() == 3
+    assert spark.read.parquet(path).count() == 3
+    spark.range(2).write.parquet(f"{scratch}/foreign")
+    with pytest.raises(FileExistsError):
+        storage.replace_table(spark.range(9), f"{scratch}/foreign")
+    assert spark.read.parquet(f"{scratch}/foreign").count() == 2
