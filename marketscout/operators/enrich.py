@@ -47,14 +47,15 @@ def null_key_violations(joined: DataFrame, columns=CHECKED_COLUMNS) -> DataFrame
     return report
 
 
-def zip_profiles(joined: DataFrame) -> DataFrame:
+def zip_profiles(listings: DataFrame, features: DataFrame) -> DataFrame:
     """Distinct postal-code profiles: city, state, postal code and the thirteen features.
 
     City depends on the postal code and the features on (postal code, state),
-    so this is one row per (postal code, state) among the joined rows.  The
-    distinct is a partially aggregated hash aggregate.
+    so this is one row per (postal code, state) among listings with features.
+    Only the keys are made distinct; the features join the few that remain.
     """
-    return joined.select(*PROFILE_COLUMNS).distinct()
+    places = listings.select("city", *KEYS).distinct()
+    return places.join(features, KEYS).select(*PROFILE_COLUMNS)
 
 
 def unmatched_listings(clean: DataFrame, features: DataFrame) -> DataFrame:

@@ -103,6 +103,31 @@ def zip_category_supply(cat_listings: DataFrame) -> DataFrame:
     )
 
 
+def supply_cube(joined: DataFrame, groups: Sequence[CategoryGroup]) -> DataFrame:
+    """Listings, rated listings and their summed success per category, postal code and state.
+
+    Listings outside all groups count under a null category, so every place of
+    ``joined`` is there.  One pass with partial aggregation leaves a table
+    bounded by groups and places, from which supply and profiles follow.
+    """
+    return (
+        joined.select(
+            F.explode_outer(matched_categories(F.col("categories"), groups)).alias("category"),
+            "city", "postal_code", "state", success_score("stars", "review_count").alias("success"),
+        )
+        .groupBy("category", "city", "postal_code", "state")
+        .agg(F.count(F.lit(1)).alias("listings"), F.count("success").alias("rated"), F.sum("success").alias("success"))
+    )
+
+
+def cube_supply(cube: DataFrame) -> DataFrame:
+    """The rows of :func:`zip_category_supply`, from a :func:`supply_cube`."""
+    return cube.where("category IS NOT NULL").groupBy("category", "postal_code").agg(
+        F.sum("listings").alias("current_supply"),
+        F.try_divide(F.sum("success"), F.sum("rated")).alias("avg_success"),
+    )
+
+
 def category_profiles(
     profiles: DataFrame, supply: DataFrame, groups: Sequence[CategoryGroup]
 ) -> DataFrame:
@@ -253,7 +278,7 @@ class ScoringStages:
 
 
 def score_stages(
-    joined: DataFrame,
+    supply: DataFrame,
     profiles: DataFrame,
     groups: Sequence[CategoryGroup],
     params: ModelParams = ModelParams(),
@@ -262,12 +287,11 @@ def score_stages(
     """Build every stage of the scoring plan (lazily).
 
     ``profiles`` are the distinct postal-code profiles, with or without a
-    ``cluster_id``; ``joined`` the enriched listings.
+    ``cluster_id``; ``supply`` has a row per category and postal code.
     """
     if "cluster_id" not in profiles.columns:
         profiles = profiles.withColumn("cluster_id", F.lit(None).cast("int"))
     profiles = profiles.persist()
-    supply = zip_category_supply(category_listings(joined, groups))
     cat_profiles = category_profiles(profiles, supply, groups).persist()
     if approximate_threshold:
         thresholds = approx_success_thresholds(cat_profiles, params.anchor_quantile, params.approx_rank_error)
@@ -298,19 +322,8 @@ def mart_rows(scored: DataFrame) -> DataFrame:
     return scored.select(*MART_COLUMNS)
 
 
-def opportunity_mart(
-    joined: DataFrame,
-    profiles: DataFrame,
-    groups: Sequence[CategoryGroup],
-    params: ModelParams = ModelParams(),
-    approximate_threshold: bool = False,
-) -> DataFrame:
-    """Scores of every profile for every group that matches at least one listing."""
-    return mart_rows(score_stages(joined, profiles, groups, params, approximate_threshold).scored)
-
-
 def clustered_opportunity_mart(
-    joined: DataFrame,
+    supply: DataFrame,
     profiles: DataFrame,
     groups: Sequence[CategoryGroup],
     params: ModelParams = ModelParams(),
@@ -329,7 +342,7 @@ def clustered_opportunity_mart(
     profiles = profiles.persist()
     with ThreadPoolExecutor(max_workers=1) as pool:
         pending = pool.submit(lambda: cluster_labels(profiles, params).persist())
-        scored = score_stages(joined, profiles, groups, params, approximate_threshold).scored.persist()
+        scored = score_stages(supply, profiles, groups, params, approximate_threshold).scored.persist()
         scored.count()
         labels = pending.result()
     return scored.drop("cluster_id").join(labels, ["postal_code", "state"]).select(*MART_COLUMNS)

@@ -29,6 +29,7 @@ from marketscout.operators import (
     untapped,
 )
 from marketscout.params import ModelParams, ScoreWeights
+from marketscout.session import stored
 from marketscout.sources import jsonl, tables
 
 
@@ -47,11 +48,12 @@ def _groups(spark: SparkSession, folder: str) -> list[scoring.CategoryGroup]:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.clean_businesses(_listings(spark, folder))
+    records = _listings(spark, folder)
+    return listings.clean_businesses(records, stored(listings.city_consensus(records), "city-consensus"))
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return income.income_features(_income(spark, folder))
+    return stored(income.income_features(_income(spark, folder)), "income-features")
 
 
 def _joined(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +61,21 @@ def _joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.zip_profiles(_joined(spark, folder))
+    return enrich.zip_profiles(_clean(spark, folder), _features(spark, folder))
+
+
+def _supply_and_profiles(
+    clean: DataFrame, features: DataFrame, groups: list[scoring.CategoryGroup]
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs of the scores from one pass over the listings."""
+    cube = stored(scoring.supply_cube(enrich.join_demographics(clean, features), groups), "supply")
+    return scoring.cube_supply(cube), enrich.zip_profiles(cube, features)
 
 
 def _stages(spark: SparkSession, folder: str, params: ModelParams = ModelParams()):
-    joined = _joined(spark, folder).persist()
-    return scoring.score_stages(joined, enrich.zip_profiles(joined), _groups(spark, folder), params)
+    groups = _groups(spark, folder)
+    supply, profiles = _supply_and_profiles(_clean(spark, folder), _features(spark, folder), groups)
+    return scoring.score_stages(supply, profiles, groups, params)
 
 
 def _clustered_mart(
@@ -73,9 +84,12 @@ def _clustered_mart(
     groups: list[scoring.CategoryGroup],
     params: ModelParams = ModelParams(),
     approximate: bool = False,
+    require_all: bool = False,
 ) -> DataFrame:
-    joined = _joined(spark, folder).persist()
-    return scoring.clustered_opportunity_mart(joined, enrich.zip_profiles(joined), groups, params, approximate)
+    supply, profiles = _supply_and_profiles(_clean(spark, folder), _features(spark, folder), groups)
+    if require_all:
+        scoring.require_groups_matched(supply, groups)
+    return scoring.clustered_opportunity_mart(supply, profiles, groups, params, approximate)
 
 
 # ---------------------------------------------------------------- income
@@ -101,7 +115,7 @@ def zip_population(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def income_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _features(spark, folder)
+    return income.income_features(_income(spark, folder))
 
 
 def income_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,9 +326,7 @@ def custom_group_mart(
     """The mart for a user-chosen group, quantile and weights; fails if the group matches nothing."""
     params = ModelParams(anchor_quantile=quantile, weights=weights)
     group = scoring.custom_group(labels)
-    supply = scoring.zip_category_supply(scoring.category_listings(_joined(spark, folder), [group]))
-    scoring.require_groups_matched(supply, [group])
-    return _clustered_mart(spark, folder, [group], params)
+    return _clustered_mart(spark, folder, [group], params, require_all=True)
 
 
 # ---------------------------------------------------------------- clustering
@@ -328,9 +340,9 @@ def zip_cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
-    joined = _joined(spark, folder).persist()
-    clustered = clustering.cluster_zips(enrich.zip_profiles(joined))
-    return clustering.cluster_summary(clustered, joined)
+    clean, features = _clean(spark, folder), _features(spark, folder)
+    clustered = clustering.cluster_zips(enrich.zip_profiles(clean, features))
+    return clustering.cluster_summary(clustered, enrich.join_demographics(clean, features))
 
 
 def configured_zip_clusters(
@@ -366,17 +378,19 @@ def untapped_zips(spark: SparkSession, folder: str, income_rows: DataFrame | Non
     ``income_rows`` may name other places to judge than those of the folder's table.
     """
     features = _features(spark, folder) if income_rows is None else income.income_features(income_rows)
-    joined = _joined(spark, folder).persist()
-    profiles, groups = enrich.zip_profiles(joined).persist(), _groups(spark, folder)
-    stages = scoring.score_stages(joined, profiles, groups)
-    return untapped.untapped_zips(features, _clean(spark, folder), profiles, stages, groups)
+    clean, groups = _clean(spark, folder), _groups(spark, folder)
+    supply, profiles = _supply_and_profiles(clean, _features(spark, folder), groups)
+    profiles = profiles.persist()
+    stages = scoring.score_stages(supply, profiles, groups)
+    return untapped.untapped_zips(features, clean, profiles, stages, groups)
 
 
 # ---------------------------------------------------------------- over time
 
 def _mart_of(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
-    joined = enrich.join_demographics(clean, _features(spark, folder)).persist()
-    return scoring.mart_rows(scoring.score_stages(joined, enrich.zip_profiles(joined), _groups(spark, folder)).scored)
+    groups = _groups(spark, folder)
+    supply, profiles = _supply_and_profiles(clean, _features(spark, folder), groups)
+    return scoring.mart_rows(scoring.score_stages(supply, profiles, groups).scored)
 
 
 def expected_supply(spark: SparkSession, folder: str) -> DataFrame:

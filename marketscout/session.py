@@ -47,18 +47,32 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the checkpoint folder, so later steps have a short plan.
-
-    Only a session that names no such folder, as in local trials, gets a temporary one.
-    """
-    spark = df.sparkSession
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Only a session that names no such folder, as in local trials, gets a temporary one."""
     if not spark.sparkContext.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="marketscout-")
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, so later steps have a short plan."""
+    _ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Spark then knows its size when it plans a join: a small table is sent to
+    the other side's tasks, and that side isn't shuffled.
+    """
+    spark = df.sparkSession
+    _ensure_checkpoint_dir(spark)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate tables, under the checkpoint folder.
 

@@ -67,3 +67,8 @@ def test_vote_shuffles_follow_partial_aggregation(spark):
         if "Exchange hashpartitioning" in line:
             below = "\n".join(lines[i + 1 : i + 3])
             assert "partial_" in below, f"shuffle without map-side aggregation:\n{line}\n{below}"
+
+
+def test_listings_are_not_shuffled_for_the_city_lookup(spark):
+    plan = _final_plan(jobs.clean_businesses(spark, os.path.join(data_root(), "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
