@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketscout.llm.text import SPACE, ascii_lower, checkpointed, unused_name
+from marketscout.llm.text import SPACE, ascii_lower, checkpointed, own_columns, unused_name
 
 KEY = ["h1", "h2"]
 
@@ -117,8 +117,8 @@ def drop_repeated_lines(
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
     kept = F.array_join(F.transform(stay, lambda at: F.get(lines, at)), "\n")
     columns = [
-        F.when(F.col(dropped).isNull(), text).otherwise(kept).alias(c) if c == text_column else F.col(c)
-        for c in docs.columns
+        F.when(F.col(dropped).isNull(), text).otherwise(kept).alias(c) if c == text_column else column
+        for c, column in zip(docs.columns, own_columns(docs), strict=True)
     ]
     if counts:
         columns += [

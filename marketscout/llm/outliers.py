@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketscout.llm.text import checkpointed, text_statistics, unused_name
+from marketscout.llm.text import checkpointed, own_columns, text_statistics, unused_name
 
 GROUP = ["lang", "source"]
 
@@ -72,7 +72,7 @@ def _inverse(centre: pd.Series, products: pd.Series) -> pd.Series:
 
 def _grouped(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each vector with its group's estimates; a null language or source is a group like any other."""
-    names = [f"{g}_of" for g in GROUP]
+    names = [unused_name(vectors, f"{g}_of") for g in GROUP]
     renamed = estimates.withColumnsRenamed(dict(zip(GROUP, names, strict=True)))
     same = [F.col(g).eqNullSafe(F.col(n)) for g, n in zip(GROUP, names, strict=True)]
     return vectors.join(renamed, same[0] & same[1], "left").drop(*names)
@@ -147,4 +147,4 @@ def keep_usual_documents(docs: DataFrame, text_column: str = "text") -> DataFram
     estimates = robust_estimates(checkpointed(_vectors(measured, statistics)))
     if estimates.count() <= SENT_GROUPS:
         estimates = F.broadcast(estimates)
-    return _judged(measured, statistics, estimates, kept).where(F.col(kept)).select(*docs.columns)
+    return _judged(measured, statistics, estimates, kept).where(F.col(kept)).select(*own_columns(docs))

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscout.llm.text import checkpointed, learns, text_statistics, unused_name
+from marketscout.llm.text import checkpointed, learns, own_columns, text_statistics, unused_name
 
 #: Labelled documents the classifier learns from at most.
 TRAINING_ROWS = 20_000
@@ -141,4 +141,4 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, limit: float = 0.3)
     model = fit_rules(labelled(docs, labels))
     statistics = unused_name(docs, "statistics")
     measured = docs.withColumn(statistics, text_statistics(F.col("text")))
-    return measured.where(model.score(F.col(statistics)) >= limit).select(*docs.columns)
+    return measured.where(model.score(F.col(statistics)) >= limit).select(*own_columns(docs))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscout.llm.components import connected_components
-from marketscout.llm.text import FOLD, checkpointed, unused_name, utf8
+from marketscout.llm.text import FOLD, checkpointed, own_columns, unused_name, utf8
 
 #: Fingerprints in a bucket beyond which they aren't all compared with each other.
 DENSE_BUCKET = 128
@@ -161,4 +161,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) ->
     keyed = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
     groups = _components(keyed, F.col(row), "doc_id", "text", width, distance)
     copies = groups.where("row != first_row").select(F.col("row").alias(row))
-    return keyed.join(copies, row, "left_anti").select(*docs.columns)
+    return keyed.join(copies, row, "left_anti").select(*own_columns(docs))

@@ -49,6 +49,11 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` for a selection from a wider table, also those with dots in their names."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This session's folder below the one that ``spark.checkpoint.dir`` names.
 

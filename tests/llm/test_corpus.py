@@ -254,3 +254,17 @@ def test_empty_tables_give_empty_results(docs, spark):
         outliers.quality_report(none), rule_ensemble.quality_scores(none, labels),
     ):
         assert result.count() == 0
+
+
+def test_filters_keep_columns_with_awkward_names(spark):
+    draw = random.Random(6)
+    made = [(n, " ".join(draw.choices(WORDS, k=60)), "en", "web", "a", "b", f"u{n}") for n in range(40)]
+    names = ["doc_id", "text", "lang", "source", "lang_of", "source_of", "meta.url"]
+    docs = spark.createDataFrame(made, names)
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)], "doc_id bigint, quality int")
+    for kept in (
+        outliers.keep_usual_documents(docs), rule_ensemble.keep_good_documents(docs, labels),
+        line_dedup.drop_repeated_lines(docs), simhash.drop_near_duplicates(docs),
+    ):
+        assert kept.columns == names
+        assert all(r["meta.url"] == f"u{r.doc_id}" for r in kept.collect())
