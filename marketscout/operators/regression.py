@@ -16,11 +16,16 @@ from marketscout.params import CLUSTER_FEATURES
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _solved(squares: pd.Series, products: pd.Series) -> pd.Series:
-    """Least-squares weights from the sums of products; shares that add up to 1 make many solutions equal."""
+    """Least-squares weights from the sums of products; shares that add up to 1 make many solutions equal.
+
+    The sums are scaled first, so the unit of a predictor doesn't matter.
+    """
 
     def solve(square, product) -> np.ndarray:
         matrix = np.asarray(square).reshape(len(product), -1)
-        return np.linalg.pinv(matrix, rcond=1e-12, hermitian=True) @ product
+        size = np.sqrt(matrix.diagonal())
+        size = np.where(size > 0, size, 1.0)
+        return np.linalg.pinv(matrix / np.outer(size, size), rcond=1e-12, hermitian=True) @ (product / size) / size
 
     return pd.Series([solve(s, p) for s, p in zip(squares, products, strict=True)])
 

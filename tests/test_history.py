@@ -68,3 +68,18 @@ def test_unknown_cluster_feature_fails(spark, folder):
     with pytest.raises(ValueError, match="cluster features"):
         jobs.configured_zip_clusters(spark, folder, features=("income",))
     assert ModelParams().cluster_features == CLUSTER_FEATURES
+
+
+def test_expected_supply_does_not_depend_on_units(spark):
+    from marketscout.operators.regression import expected_supply
+
+    rows = [("c", f"{n:05}", "NV", (7 * n) % 23, 50.0 * n, 0.01 * (n % 9), 0.5 + 0.1 * (n % 5)) for n in range(60)]
+    places = spark.createDataFrame(
+        rows, "category string, postal_code string, state string, current_supply long, total_individuals double, a double, b double"
+    )
+    found = [
+        expected_supply(places.withColumn("a", places["a"] * scale), ["a", "b"]).toPandas().sort_values("postal_code")
+        for scale in (1.0, 1e-6, 1e6)
+    ]
+    for other in found[1:]:
+        assert np.allclose(found[0].expected_supply, other.expected_supply, rtol=1e-7)
