@@ -403,13 +403,15 @@ def supply_trend(spark: SparkSession, folder: str) -> DataFrame:
     return history.supply_trend(_listings(spark, folder), tables.listing_changes(spark, folder), _groups(spark, folder))
 
 
+def marts_around_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The marts of the listings before and after the change feed."""
+    before, after = latest_listing_versions(spark, folder), listing_upserts(spark, folder)
+    return tuple(_mart_of(spark, folder, history.clean_snapshot(records)) for records in (before, after))
+
+
 def mart_movements(spark: SparkSession, folder: str) -> DataFrame:
     """How the change feed moves each place's supply, score and rank."""
-    old, new = (
-        _mart_of(spark, folder, history.clean_snapshot(records))
-        for records in (latest_listing_versions(spark, folder), listing_upserts(spark, folder))
-    )
-    return history.mart_movements(old, new)
+    return history.mart_movements(*marts_around_changes(spark, folder))
 
 
 def opportunity_backtest(

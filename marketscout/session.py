@@ -54,6 +54,12 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder: storage that the driver and all executors can reach."""
+    _ensure_checkpoint_dir(spark)
+    return checkpoint_dir(spark).rstrip("/")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the checkpoint folder, so later steps have a short plan."""
     _ensure_checkpoint_dir(df.sparkSession)

@@ -99,4 +99,4 @@ def replace_table(df: DataFrame, path: str, write: Writer = write_parquet) -> Da
     """Replaces the table at ``path`` by ``df``, which may read the earlier one; returns the new table."""
     spark = df.sparkSession
     publish(spark, write_new(df, path, write=write), path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
