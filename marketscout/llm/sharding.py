@@ -1,8 +1,11 @@
-"""Even shards that keep equal texts together, by balanced label propagation."""
+"""Even shards that keep linked documents together, by balanced label propagation.
 
-from __future__ import annotations
+Documents with equal texts form a unit.  Each round counts, by joins and
+aggregates in Spark, how many neighbours a unit has in each shard.  Units then
+move to the shard with most of them, as far as its quota has room.
+"""
 
-from collections import Counter
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from marketscout.llm.text import checkpointed
 
 #: Parts that numbering splits each key into, so no task sorts all rows of one.
 SLICES = 1024
+#: Rounds in a row that keep no more links together before propagation ends.
+PATIENCE = 3
 
 
 def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -29,37 +34,6 @@ def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> D
     )
 
 
-def place_groups(
-    groups: list[tuple[int, int, int]], room: list[int], stay: bool
-) -> tuple[list[tuple[int, int, int, int, int]], list[int], list[int]]:
-    """Homes for groups of documents that belong together, largest first.
-
-    ``groups`` has the members, the preferred shard and the number of all groups
-    alike in both; ``room`` what each shard can hold.  A group goes to the shard
-    it prefers (if ``stay``) or else to the fullest one that has room for all of it.
-
-    Returns orders (members, preferred shard, first and end number of the
-    groups, home), the room left and the sizes of the groups that no shard has
-    room for.  The home of the n-th of those is ``-2 - n``.
-    """
-    room, orders, cut = list(room), [], []
-    for members, wish, number in sorted(groups, reverse=True):
-        done = 0
-        while done < number:
-            fits = [(left, shard) for shard, left in enumerate(room) if left >= members]
-            if not fits:
-                orders.append((members, wish, done, done + 1, -2 - len(cut)))
-                cut.append(members)
-                done += 1
-                continue
-            home = wish if stay and room[wish] >= members else min(fits)[1]
-            n = min(number - done, room[home] // members)
-            orders.append((members, wish, done, done + n, home))
-            room[home] -= n * members
-            done += n
-    return orders, room, cut
-
-
 def fill_room(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int]]:
     """Orders (key, first and end number, shard) that deal the documents of each key to few shards."""
     room, orders = list(room), []
@@ -74,27 +48,100 @@ def fill_room(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, in
     return orders
 
 
-def _group_homes(state: DataFrame, room: list[int]) -> tuple[DataFrame, list[int], list[int]]:
-    """``link`` and ``home`` of each group of two or more, the room left and the sizes of groups to cut."""
-    spark, shards = state.sparkSession, len(room)
-    votes = state.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-    strongest = F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("wish")
-    groups = checkpointed(votes.groupBy("link").agg(strongest, F.sum("n").alias("members")).where("members > 1"))
-    alike = [tuple(r) for r in groups.groupBy("members", "wish").count().collect()]
-    # Where preferences leave a group without room, the tightest packing may have some.
-    orders, room, cut = min((place_groups(alike, room, stay) for stay in (True, False)), key=lambda p: len(p[2]))
-
-    # Numbers are only needed where groups alike have different homes.
-    homes = Counter(order[:2] for order in orders)
-    schema = "members bigint, wish int, low bigint, high bigint, home int"
-    together = spark.createDataFrame([o for o in orders if homes[o[:2]] == 1], schema)
-    apart = spark.createDataFrame([o for o in orders if homes[o[:2]] > 1], schema)
-    keys = ["members", "wish"]
-    ranked = numbered(groups.join(F.broadcast(apart.select(keys).distinct()), keys), keys, ["link"], "rank")
-    found = groups.join(F.broadcast(together), keys).select("link", "home").unionByName(
-        ranked.join(F.broadcast(apart), keys).where("rank >= low and rank < high").select("link", "home")
-    )
-    return checkpointed(found), room, cut
+def _within_room(wishes: DataFrame, room: Column) -> DataFrame:
+    """The wishes that their shard ``to`` has room for: units without home first, then larger ones.
+
+    Running totals are taken within slices of each shard's units and of units
+    of similar size; the totals of whole slices are few.
+    """
+    keys = ["to", "scale", "slice"]
+    scale = F.when(F.col("home") < 0, -64).otherwise(0) - F.floor(F.log2("members"))
+    sliced = wishes.withColumns({"scale": scale, "slice": F.pmod(F.xxhash64("link"), F.lit(SLICES))})
+    before = Window.partitionBy("to").orderBy("scale", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys).agg(F.sum("members").alias("total"))
+    starts = totals.select(*keys, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy(*keys).orderBy("link").rowsBetween(Window.unboundedPreceding, 0)
+    running = sliced.withColumn("running", F.sum("members").over(within)).join(F.broadcast(starts), keys)
+    return running.where(F.col("first") + F.col("running") <= F.get(room, F.col("to"))).select("link", "to")
+
+
+def _exchanged(wishes: DataFrame) -> DataFrame:
+    """Single documents that change places: as many from one shard to another as the other way."""
+    single = wishes.where("members = 1 and home >= 0")
+    flows = single.groupBy("home", "to").agg(F.count(F.lit(1)).alias("n"))
+    back = flows.select(F.col("home").alias("to"), F.col("to").alias("home"), F.col("n").alias("back"))
+    ranked = numbered(single, ["home", "to"], ["link"], "rank")
+    return ranked.join(F.broadcast(back), ["home", "to"]).join(F.broadcast(flows), ["home", "to"]).where(
+        F.col("rank") < F.least("n", "back")
+    ).select("link", "to")
+
+
+def propagate(units: DataFrame, parts: DataFrame, edges: DataFrame | None, quotas: list[int]) -> DataFrame:
+    """``link``, ``members`` and ``home`` of each unit; ``home`` is -1 where no shard has room for all of it.
+
+    ``parts`` has the number ``n`` of each unit's documents that start in each
+    ``shard``, ``edges`` the number ``n`` of links from a unit ``link`` to
+    another unit ``other``.  A unit without home goes where most of its
+    documents and neighbours are, among the shards with room for it.  A unit
+    with a home leaves it for a shard with more neighbours; a random half may
+    do so in each round, lest neighbours swap places.  Ends when every unit that
+    fits has a home and :data:`PATIENCE` rounds have kept no more links together.
+    """
+    state = checkpointed(units.withColumn("home", F.lit(-1)))
+    best, most, idle, turn = state, -1, 0, 0
+    while True:
+        by_home = state.groupBy("home").agg(F.sum("members"), F.min("members")).collect()
+        taken, least = ({row[0]: row[at] for row in by_home} for at in (1, 2))
+        room = [quota - taken.get(shard, 0) for shard, quota in enumerate(quotas)]
+        placing = least.get(-1, max(room) + 1) <= max(room)
+        if edges is None and not placing:
+            return state
+        rooms = F.array(*(F.lit(r).cast("bigint") for r in room))
+
+        votes = parts.join(state.where("home < 0"), "link")
+        if edges is not None:
+            there = state.where("home >= 0").select(F.col("link").alias("other"), F.col("home").alias("shard"))
+            near = checkpointed(edges.join(there, "other").groupBy("link", "shard").agg(F.sum("n").alias("n")))
+            kept = near.join(state, "link").where("shard = home").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            if kept > most or placing:
+                best, most, idle = state, -1 if placing else kept, 0
+            else:
+                idle += 1
+            if idle == PATIENCE:
+                return best
+            chosen = (F.col("home") < 0) | (F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(2)) == 0)
+            votes = votes.unionByName(near.join(state.where(chosen), "link").select(votes.columns))
+        counted = votes.groupBy("link", "members", "home", "shard").agg(F.sum("n").alias("n"))
+        # Whoever lives in a full shard may still change places with someone there.
+        fits = (F.get(rooms, F.col("shard")) >= F.col("members")) | ((F.col("home") >= 0) & (F.col("members") == 1))
+        open_to = F.when(fits | (F.col("shard") == F.col("home")), F.col("shard"))
+        rank = F.when(open_to.isNotNull(), F.struct("n", F.col("shard") == F.col("home"), F.xxhash64("link", "shard")))
+        wishes = counted.groupBy("link", "members", "home").agg(F.max_by(open_to, rank).alias("to"))
+        # Without a favourite that has room, a unit takes the emptiest shard.
+        emptiest = max(range(len(room)), key=room.__getitem__)
+        to = F.coalesce("to", F.when(F.col("home") < 0, emptiest))
+        possible = (F.col("to") != F.col("home")) & ((F.col("home") >= 0) | (F.col("members") <= max(room)))
+        wishes = checkpointed(wishes.withColumn("to", to).where(possible))
+        moves = _within_room(wishes, rooms)
+        if edges is not None:
+            swaps = checkpointed(_exchanged(wishes))
+            moves = swaps.unionByName(_within_room(wishes.join(swaps, "link", "left_anti"), rooms))
+        state = checkpointed(
+            state.join(moves, "link", "left").select("link", "members", F.coalesce("to", "home").alias("home"))
+        )
+        turn += 1
+
+
+def _edges(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between documents as numbers of links between their units, in both directions."""
+    unit = rows.select("doc_id", "link").distinct()
+    a, b = links.columns[:2]
+    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    known = ends.join(unit.select(F.col("doc_id").alias("a"), "link"), "a").join(
+        unit.select(F.col("doc_id").alias("b"), F.col("link").alias("other")), "b"
+    ).where("link != other")
+    both = known.select("link", "other").unionByName(known.select(F.col("other").alias("link"), F.col("link").alias("other")))
+    return checkpointed(both.groupBy("link", "other").agg(F.count(F.lit(1)).alias("n")))
 
 
 def balanced_shards(
@@ -102,48 +149,61 @@ def balanced_shards(
     shards: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    link: Column | None = None,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Places documents so that shards differ by one document at most and few links are cut.
 
-    Documents with the same ``link`` belong together; by default those with
-    equal texts.  They start evenly spread.  Each group then takes the label of
-    the shard with most of its members or, if that is full, of another with room
-    for the whole group; larger groups choose first.  Groups larger than a shard
-    come after those and fill what is left, together with documents without
-    links.  A group that fits a shard is cut only if all shards have less room
-    than it needs, which can't happen while documents without links and larger
-    groups have as many rows as all shards times its size.
+    Documents with equal texts stay together.  ``links`` may name more pairs of
+    documents that should share a shard, by their ids in its first two columns;
+    see :func:`propagate` for how they find one.  Texts with more copies than a
+    shard has documents come last and fill what is left, together with documents
+    without links.  A text whose copies fit a shard is cut only if all shards
+    have less room than it needs, which can't happen while documents without
+    links and larger groups have as many rows as all shards times its size.
 
     Returns ``doc_id``, ``size`` (bytes of the text and one), ``text_crc32``,
     ``shard`` and ``slot``, gapless from 0 in each shard.  Null texts count as
     empty and equal to each other; rows that repeat an id are documents of
-    their own.
+    their own, all of them linked where ``links`` names the id.  Links to
+    unknown or null ids count for nothing.
     """
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    rows = docs.select(
-        F.col(id_column).alias("doc_id"),
-        (F.octet_length(data) + 1).cast("bigint").alias("size"),
-        F.crc32(data).alias("text_crc32"),
-        (F.unhex(F.md5(data)) if link is None else link).alias("link"),
+    rows = checkpointed(
+        docs.select(
+            F.col(id_column).alias("doc_id"),
+            (F.octet_length(data) + 1).cast("bigint").alias("size"),
+            F.crc32(data).alias("text_crc32"),
+            F.unhex(F.md5(data)).alias("link"),
+        )
     )
     order = ["link", "doc_id", "text_crc32", "size"]
-    rows = numbered(checkpointed(rows), [], order, "number")
-    state = checkpointed(rows.withColumn("shard", F.pmod("number", F.lit(shards)).cast("int")).drop("number"))
-    total = state.count()
-    homes, room, cut = _group_homes(state, [len(range(shard, total, shards)) for shard in range(shards)])
-
+    start = F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int")
+    parts = checkpointed(rows.groupBy("link", start.alias("shard")).agg(F.count(F.lit(1)).alias("n")))
+    units = parts.groupBy("link").agg(F.sum("n").alias("members"))
+    edges = None if links is None else _edges(rows, links)
+    linked = units.where("members > 1")
+    if edges is not None:
+        linked = linked.unionByName(units.where("members = 1").join(edges, "link", "left_semi"))
+    total = rows.count()
+    quotas = [len(range(shard, total, shards)) for shard in range(shards)]
+    state = propagate(linked, parts, edges, quotas)
+
+    # Fewer than there are shards: together they would fill more room than is left.
+    cut = state.where("home < 0").select("link", "members").collect()
+    spark = docs.sparkSession
+    last = spark.createDataFrame([(r["link"], -2 - n) for n, r in enumerate(cut)], "link binary, home int")
+    homes = checkpointed(state.where("home >= 0").select("link", "home").unionByName(last))
     # Kept apart so that the join reads plain shuffles, whose hot groups Spark splits.
-    settled = checkpointed(
-        state.drop("shard").join(homes, "link", "left").withColumn("home", F.coalesce("home", F.lit(-1)))
-    )
-    sizes = {-2 - n: size for n, size in enumerate(cut)}
-    orders = fill_room(sizes | {-1: sum(room) - sum(cut)}, room)
-    plan = docs.sparkSession.createDataFrame(orders, "home int, low bigint, high bigint, shard int")
+    settled = checkpointed(rows.join(homes, "link", "left").withColumn("home", F.coalesce("home", F.lit(-1))))
+    placed = {r["home"]: r["n"] for r in state.where("home >= 0").groupBy("home").agg(F.sum("members").alias("n")).collect()}
+    room = [quota - placed.get(shard, 0) for shard, quota in enumerate(quotas)]
+    sizes = {-2 - n: r["members"] for n, r in enumerate(cut)}
+    orders = fill_room(sizes | {-1: sum(room) - sum(sizes.values())}, room)
+    plan = spark.createDataFrame(orders, "home int, low bigint, high bigint, shard int")
     loose = numbered(settled.where("home < 0"), ["home"], order, "rank").join(F.broadcast(plan), "home")
     columns = [*order, "shard"]
     state = settled.where("home >= 0").withColumnRenamed("home", "shard").select(columns).unionByName(
         loose.where("rank >= low and rank < high").select(columns)
     )
-    placed = numbered(checkpointed(state), ["shard"], order, "slot")
-    return placed.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint").alias("slot"))
+    slots = numbered(checkpointed(state), ["shard"], order, "slot")
+    return slots.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint").alias("slot"))

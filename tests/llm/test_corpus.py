@@ -153,6 +153,21 @@ def test_groups_that_fit_a_shard_stay_whole_beside_a_larger_one(spark):
     assert found["copied"] > 1 and (found.drop("copied") == 1).all()
 
 
+def test_linked_documents_move_to_their_neighbours(spark):
+    draw = random.Random(8)
+    docs = spark.createDataFrame([(n, f"text {n}") for n in range(100)], "doc_id bigint, text string")
+    # Made-up communities of 10 documents, each linked to six others of its own.
+    pairs = [(n, n // 10 * 10 + draw.randrange(10)) for n in range(80) for _ in range(6)] + [(None, 3), (5, 999_999)]
+    links = spark.createDataFrame(pairs, "a bigint, b bigint")
+    placed = sharding.balanced_shards(docs, 4, links=links).toPandas()
+    sizes = placed.groupby("shard").size()
+    assert sizes.max() - sizes.min() <= 1 and sorted(placed.doc_id) == list(range(100))
+    home = dict(zip(placed.doc_id, placed.shard, strict=True))
+    known = [(a, b) for a, b in pairs[:-2] if a != b]
+    # A random placement cuts three quarters.
+    assert sum(home[a] != home[b] for a, b in known) < 0.3 * len(known)
+
+
 def test_word_frequencies_score_as_counted_by_hand(docs, rows):
     import zlib
     from collections import Counter
