@@ -123,15 +123,13 @@ def start_clean_listings(
     """Parse each batch of raw lines: quarantine bad lines, log kept records and city votes.
 
     ``stream`` carries ``line_id``, ``file_name``, ``line_no`` and ``line``.
+    Every ``compact_every`` batches the votes are merged.  Records and bad lines
+    have nothing to merge, so each is written once, however long the stream runs.
     """
     records_log = BatchLog(f"{root}/records")
     quarantine_log = BatchLog(f"{root}/quarantine")
     votes_log = BatchLog(f"{root}/votes")
-    compact = [
-        every(compact_every, quarantine_log, QUARANTINE_SCHEMA, lambda lines: lines),
-        every(compact_every, votes_log, VOTES_SCHEMA, _merge_votes),
-        every(compact_every, records_log, RECORDS_SCHEMA, lambda records: records),
-    ]
+    compact = every(compact_every, votes_log, VOTES_SCHEMA, _merge_votes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -143,8 +141,7 @@ def start_clean_listings(
                 "line_id", "business_id", "name", "state", "stars", "review_count", "categories", "postal_code"
             )
             records_log.write(kept, batch_id)
-            for hook in compact:
-                hook(batch.sparkSession, batch_id)
+            compact(batch.sparkSession, batch_id)
         finally:
             batch.unpersist()
 

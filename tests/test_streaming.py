@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketscout.operators import changes, listings
@@ -75,7 +76,12 @@ def test_clean_listings_stream_matches_batch(spark, scratch):
     folder = os.path.join(data_root(), FOLDER)
     lines = tables.listing_lines(spark, folder)
     _arrive(lines, ["line_id"], f"{scratch}/in", 4)
-    _run(stream_listings.start_clean_listings(_stream(spark, f"{scratch}/in", lines.schema), f"{scratch}/s", f"{scratch}/c"))
+    arrivals, state = _stream(spark, f"{scratch}/in", lines.schema), f"{scratch}/s"
+    _run(stream_listings.start_clean_listings(arrivals, state, f"{scratch}/c", compact_every=2))
+    # Votes are merged; records and bad lines are on disk once.
+    assert any("compacted=" in path for path in BatchLog(f"{state}/votes").paths(spark))
+    stored = [spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/{t}").count() for t in ("records", "quarantine")]
+    assert stored == [BatchLog(f"{state}/{t}").read(spark, "line_id long").count() for t in ("records", "quarantine")]
     got = stream_listings.clean_listings_view(spark, f"{scratch}/s")
     parsed = jsonl.parse_listing_lines(lines).withColumn("seq", F.col("line_id"))
     kept = listings.kept_records(parsed)
@@ -117,3 +123,16 @@ def test_compaction_keeps_the_view(spark, scratch):
     paths = log.paths(spark)
     assert "compacted=" in paths[0] and len(paths) == 2  # base covering 4 batches, then batch 5
     assert_same_rows(stream_listings.city_consensus_view(spark, state), folder, CASES["city_consensus"])
+
+
+def test_a_log_refuses_the_batches_of_another_stream(spark, scratch):
+    records = tables.listings(spark, os.path.join(data_root(), FOLDER))
+    _arrive(records, ["seq"], f"{scratch}/in", 1)
+    for checkpoint in ("first", "second"):
+        arrivals = _stream(spark, f"{scratch}/in", records.schema)
+        query = stream_listings.start_city_consensus(arrivals, f"{scratch}/state", f"{scratch}/{checkpoint}")
+        if checkpoint == "first":
+            _run(query)
+        else:
+            with pytest.raises(Exception, match="batches of another stream"):
+                query.awaitTermination()
