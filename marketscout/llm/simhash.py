@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscout.llm.components import connected_components
@@ -77,6 +77,9 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     fingerprints within ``distance`` share a point within half of it of both,
     and any two that share one are that close.  Each joins the smallest
     fingerprint at that point, so the links grow with the members, not pairs.
+    That smallest one comes from a window, not a join: Spark's size estimates
+    leave out how many points a fingerprint has, so it would take all of them for
+    a small table and send them through the driver.
     """
     if distance not in (0, 2, 4):
         raise ValueError("distance must be 0, 2 or 4")
@@ -104,10 +107,8 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     pairs = members.select(F.explode(linked("prints")).alias("link")).select("link.*")
     dense = shared.where(F.col("n") > DENSE_BUCKET).select("f").distinct()
     points = dense.select("f", F.explode(_flipped(F.col("f"), 64, distance // 2)).alias("point"))
-    centres = points.groupBy("point").agg(F.min("f").alias("a"), F.count(F.lit(1)).alias("n"))
-    through = (
-        points.join(centres.where("n > 1"), "point").where("a < f").select("a", F.col("f").alias("b"))
-    )
+    least = F.min("f").over(Window.partitionBy("point"))
+    through = points.select(least.alias("a"), F.col("f").alias("b")).where("a < b")
     return pairs.unionByName(through).distinct()
 
 

@@ -78,6 +78,14 @@ def test_near_duplicates_link_like_all_pairs(docs, rows, monkeypatch):
             assert found[i] == (None if expected == 10**9 else expected)
 
 
+def test_points_of_crowded_fingerprints_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "DENSE_BUCKET", 8)
+    crowd = [(1 << a) | (1 << b) for a in range(12) for b in range(a)]
+    links = simhash.similar_fingerprints(spark.createDataFrame([(f,) for f in crowd], "f bigint"))
+    assert {f for link in links.collect() for f in link} == set(crowd)
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_near_group_stays(spark):
     long = " ".join(WORDS * 12)
     made = [(1, long, "v"), (2, long + " end", "v"), (3, "other words " * 9, "v"), (2, "nothing like the rest of them", None), (None, long, None)]
