@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from marketscout.llm.components import connected_components
 from marketscout.llm.text import FOLD, checkpointed, own_columns, unused_name, utf8
 
-#: Fingerprints in a bucket beyond which they aren't all compared with each other.
-DENSE_BUCKET = 128
+#: Fingerprints in a bucket beyond which they aren't compared with each other: about as
+#: many as a fingerprint has points within two bits, which take its place then.
+DENSE_BUCKET = 2048
 
 
 def fingerprint(text: bytes, width: int) -> int:
@@ -50,17 +51,16 @@ def _flipped(value: Column, bits: int, most: int) -> Column:
 
 def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links between fingerprints within ``distance`` bits: one fewer than members for each linked group."""
-    near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= distance
-    unseen, links = np.ones(len(prints), bool), []
-    for first in range(len(prints)):
-        waiting = [first] if unseen[first] else []
-        unseen[first] = False
-        while waiting:
+    rest, links = prints, []
+    while len(rest) > 1:
+        waiting, rest = [int(rest[0])], rest[1:]
+        while waiting and len(rest):
             at = waiting.pop()
-            reached = np.flatnonzero(near[at] & unseen)
-            unseen[reached] = False
-            waiting += reached.tolist()
-            links += [(int(prints[at]), int(prints[to])) for to in reached]
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= distance
+            if near.any():
+                reached, rest = rest[near].tolist(), rest[~near]
+                waiting += reached
+                links += [(at, to) for to in reached]
     return links
 
 

@@ -86,6 +86,16 @@ def test_points_of_crowded_fingerprints_are_not_broadcast(spark, monkeypatch):
     assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_spanning_links_connect_what_is_near():
+    draw = random.Random(3)
+    apart = [draw.getrandbits(62) for _ in range(20)]
+    chains = [base ^ (2 ** (3 * n) - 1) for base in (1 << 40, 0x7F << 50) for n in range(10)]
+    prints = np.array(sorted(apart + chains), dtype="int64")
+    links = simhash.spanning_links(prints, 4)
+    assert len(links) == 18
+    assert all((a ^ b).bit_count() <= 4 for a, b in links)
+
+
 def test_one_document_of_each_near_group_stays(spark):
     long = " ".join(WORDS * 12)
     made = [(1, long, "v"), (2, long + " end", "v"), (3, "other words " * 9, "v"), (2, "nothing like the rest of them", None), (None, long, None)]
