@@ -174,6 +174,29 @@ def test_constant_columns_scale_to_zero(spark):
     assert [r["a_norm"] for r in mm] == [0.0, 0.0, 0.0] and sorted(r["b_norm"] for r in mm) == [0.0, 0.5, 1.0]
 
 
+def test_rows_of_a_category_stay_spread_over_tasks(spark):
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k) for k in limits}
+    category = F.when(F.col("id") % 2 == 0, "bars").otherwise("food").alias("category")
+    rows = spark.range(0, 800, 1, 8).select(category, F.col("id").cast("double").alias("z_a"))
+    centroids = rows.groupBy("category").agg(F.avg("z_a").alias("z_a"))
+    thresholds = rows.groupBy("category").agg(F.min("z_a").alias("threshold"))
+    supplied = rows.select("category", F.lit(1).alias("current_supply"), F.col("z_a").alias("avg_success"))
+    try:
+        for k in limits:
+            spark.conf.set(k, "-1")
+        for joined in (
+            minmax_by_group(rows, "category", ["z_a"]),
+            scoring.similarity(rows, centroids, ["a"]),
+            scoring.anchor_profiles(supplied, thresholds),
+        ):
+            tasks = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+            assert sorted(r["count"] for r in tasks) == [100] * 8
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_cosine_with_zero_vector_is_zero(spark):
     df = spark.createDataFrame([(0.0, 0.0, 1.0, 1.0), (1.0, 0.0, 2.0, 0.0), (1e-13, 0.0, 1.0, 0.0)], "a double, b double, c double, d double")
     got = [r[0] for r in df.select(cosine([F.col("a"), F.col("b")], [F.col("c"), F.col("d")])).collect()]
