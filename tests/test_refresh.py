@@ -85,6 +85,29 @@ def test_mart_partitions_are_sorted(spark, scratch):
         assert list(part["position"]) == list(range(1, len(part) + 1))
 
 
+def test_large_category_is_written_by_several_tasks_in_score_order(spark, scratch):
+    places = spark.range(0, 4000, 1, 4).select(
+        F.lit("bars").alias("category"),
+        F.format_string("%05d", "id").alias("postal_code"),
+        F.lit("NV").alias("state"),
+        (F.col("id") * 7 % 1000 / 1000).alias("opportunity_score"),
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    try:
+        spark.conf.set(coalesce, "false")  # as with more rows than Spark joins into one task
+        marts.write_by_category(places, f"{scratch}/marts")
+    finally:
+        spark.conf.set(coalesce, before)
+    files = glob.glob(f"{scratch}/marts/category=bars/*.parquet")
+    assert len(files) > 1
+    assert max(spark.read.parquet(f).count() for f in files) < 2000
+    back = marts.read_category_marts(spark, f"{scratch}/marts").orderBy("position").collect()
+    assert [r["position"] for r in back] == list(range(1, 4001))
+    keys = [(-r["opportunity_score"], r["postal_code"]) for r in back]
+    assert keys == sorted(keys)
+
+
 def test_refresh_is_strict_and_checks_sources(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     business, income = _raw(spark, folder, scratch, bad_line=True)
